@@ -89,17 +89,19 @@ def unique_failures(df: DataFrame, column: str) -> DataFrame:
     return dup.agg(F.count(F.lit(1)).alias("failed"))
 
 
-def validate(df: DataFrame, rules: list[Rule]) -> DataFrame:
-    """One row per rule, in order: rule_type, column_name, failed_rows, success.
+def validate(df: DataFrame, rules: list[Rule], ids: list[int] | None = None) -> DataFrame:
+    """One row per rule: pos (the rule's position, or its id from ``ids``),
+    rule_type, column_name, failed_rows, success.
 
     Never raises on failures: the verdict is data, and loading goes on.
     """
+    ids = list(ids) if ids is not None else list(range(len(rules)))
     row_rules = [(i, r) for i, r in enumerate(rules) if r.rule_type != "unique"]
     parts = []
     if row_rules:
         counts = df.agg(*[r.failures().alias(f"r{i}") for i, r in row_rules])
         stacked = counts.select(F.inline(F.array(*[
-            F.struct(F.lit(i).alias("pos"), F.lit(r.rule_type).alias("rule_type"),
+            F.struct(F.lit(ids[i]).alias("pos"), F.lit(r.rule_type).alias("rule_type"),
                      F.lit(r.column).alias("column_name"),
                      F.col(f"r{i}").cast("long").alias("failed_rows"))
             for i, r in row_rules])))
@@ -107,7 +109,7 @@ def validate(df: DataFrame, rules: list[Rule]) -> DataFrame:
     for i, r in enumerate(rules):
         if r.rule_type == "unique":
             parts.append(unique_failures(df, r.column).select(
-                F.lit(i).alias("pos"), F.lit(r.rule_type).alias("rule_type"),
+                F.lit(ids[i]).alias("pos"), F.lit(r.rule_type).alias("rule_type"),
                 F.lit(r.column).alias("column_name"), F.col("failed").cast("long").alias("failed_rows")))
     out = parts[0]
     for p in parts[1:]:
