@@ -59,10 +59,8 @@ def duck(tables_dir: str, sql: str):
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -70,8 +68,12 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(round(x, 4) if isinstance(x, float) else x for x in row))
+
+
 def normalized(rows):
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=_sort_key)
 
 
 def assert_same_rows(spark_rows, oracle_rows, rel=1e-9):
@@ -80,7 +82,7 @@ def assert_same_rows(spark_rows, oracle_rows, rel=1e-9):
     for x, y in zip(a, b):
         assert len(x) == len(y)
         for u, v in zip(x, y):
-            if isinstance(u, float) and isinstance(v, float):
+            if isinstance(u, float) and isinstance(v, (float, int)):
                 assert math.isclose(u, v, rel_tol=rel, abs_tol=1e-6), (x, y)
             else:
                 assert u == v, (x, y)
