@@ -125,17 +125,6 @@ FROM (SELECT upper(region) AS region, insurance_type, claim_amount
 GROUP BY ROLLUP (region, insurance_type)"""
 
 
-def claims_current_state_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current state computed in one batch aggregation over all extracts."""
-    return ops.current_state(_raw(spark, tables_dir))
-
-
-CLAIMS_CURRENT_STATE_SQL = f"""
-WITH {_CURRENT}
-SELECT claim_id, customer_id, policy_id, claim_date, claim_amount, insurance_type, region,
-       status, extract_date, updated_at, source_file FROM current"""
-
-
 def customer_claim_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's five newest current claims."""
     return ops.customer_claim_history(ops.current_state(_raw(spark, tables_dir)), 5)

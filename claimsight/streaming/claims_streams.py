@@ -110,3 +110,45 @@ def _snapshot_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame
     if not earlier:
         return spark.createDataFrame([], CLAIM_EXTRACTS)
     return spark.read.schema(CLAIM_EXTRACTS).parquet(f"{path}/batch_id={earlier[-1]}")
+
+
+CLAIMS_CURRENT_STATE_SQL = """
+SELECT claim_id, customer_id, policy_id, claim_date, claim_amount, insurance_type, region,
+       status, extract_date, updated_at, source_file
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY claim_id
+        ORDER BY updated_at DESC, extract_date DESC, customer_id DESC NULLS LAST,
+                 policy_id DESC NULLS LAST, claim_date DESC NULLS LAST,
+                 claim_amount DESC NULLS LAST, insurance_type DESC NULLS LAST,
+                 region DESC NULLS LAST, status DESC NULLS LAST,
+                 source_file DESC NULLS LAST) AS rn
+      FROM claim_extracts WHERE claim_id IS NOT NULL)
+WHERE rn = 1"""
+
+CLAIMS_DAILY_QUALITY_SQL = """
+WITH v AS (
+  SELECT extract_date, claim_id, customer_id, policy_id, status, insurance_type,
+         CASE WHEN regexp_full_match(claim_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_strptime(claim_date, '%Y-%m-%d') END AS claim_date,
+         CASE WHEN isnan(claim_amount) THEN NULL ELSE claim_amount END AS claim_amount
+  FROM claim_extracts),
+c AS (
+  SELECT extract_date, count(*) AS rows,
+    count(*) FILTER (WHERE claim_id IS NULL) + count(*) FILTER (WHERE customer_id IS NULL)
+      + count(*) FILTER (WHERE claim_amount IS NULL) AS null_cells,
+    count(*) FILTER (WHERE status IS NULL OR status NOT IN
+      ('Approved', 'Denied', 'Pending', 'Under Review', 'Settled')) AS invalid_rows,
+    (count(*) FILTER (WHERE claim_id IS NULL) > 0)::INT
+      + (count(*) FILTER (WHERE customer_id IS NULL) > 0)::INT
+      + (count(*) FILTER (WHERE policy_id IS NULL) > 0)::INT
+      + (count(*) FILTER (WHERE claim_date IS NULL) > 0)::INT
+      + (count(*) FILTER (WHERE claim_amount IS NULL) > 0)::INT
+      + (count(*) FILTER (WHERE NOT (claim_amount BETWEEN 0.01 AND 1000000)) > 0)::INT
+      + (count(*) FILTER (WHERE status NOT IN
+           ('Approved', 'Denied', 'Pending', 'Under Review', 'Settled')) > 0)::INT
+      + (count(*) FILTER (WHERE insurance_type NOT IN
+           ('Auto', 'Health', 'Home', 'Life', 'Travel')) > 0)::INT AS failed_rules
+  FROM v GROUP BY extract_date)
+SELECT extract_date, rows, round(100.0 * null_cells / (3 * rows), 2) AS null_percentage,
+       round(100.0 * invalid_rows / rows, 2) AS invalid_percentage, failed_rules
+FROM c"""
