@@ -161,16 +161,17 @@ def customer_claim_history(current: DataFrame, n: int = 5) -> DataFrame:
         "customer_id", "rank", "claim_id", "claim_date", "claim_amount", "status")
 
 
-def earlier_claim_counts(current: DataFrame) -> DataFrame:
+def earlier_claim_counts(current: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """For each current claim, how many of the customer's other current claims
-    have a strictly earlier readable claim date.
+    have a strictly earlier readable claim date (plus the ``carry`` columns).
 
     Claims are first counted per (customer, day), so the running sum works on
     at most one row per customer and calendar day however many claims a fleet
-    customer files; the counts are joined back on (customer, day).
+    customer files; the counts are joined back on (customer, day), which
+    spreads even a fleet customer's claims over its days.
     """
     d = strict_date("claim_date")
-    dated = current.select("claim_id", "customer_id", d.alias("day"))
+    dated = current.select("claim_id", "customer_id", *carry, d.alias("day"))
     valid = dated.where(F.col("customer_id").isNotNull() & F.col("day").isNotNull())
     per_day = valid.groupBy("customer_id", "day").agg(F.count(F.lit(1)).alias("n"))
     w = (Window.partitionBy("customer_id").orderBy("day")
@@ -178,7 +179,7 @@ def earlier_claim_counts(current: DataFrame) -> DataFrame:
     before = per_day.select("customer_id", "day",
                             F.coalesce(F.sum("n").over(w), F.lit(0)).alias("past_claims"))
     return (dated.join(before, ["customer_id", "day"], "left")
-            .select("claim_id", "customer_id",
+            .select("claim_id", "customer_id", *carry,
                     F.coalesce("past_claims", F.lit(0)).cast("long").alias("past_claims")))
 
 
@@ -194,9 +195,7 @@ def rule_risk_score(df: DataFrame, amount: str = "claim_amount", past: str = "pa
 
 
 def claim_risk_scores(current: DataFrame) -> DataFrame:
-    past = earlier_claim_counts(current)
-    scored = rule_risk_score(
-        current.select("claim_id", "claim_amount").join(past, "claim_id"))
+    scored = rule_risk_score(earlier_claim_counts(current, carry=("claim_amount",)))
     return scored.select("claim_id", "customer_id", "past_claims", "risk_score", "risk_level")
 
 
