@@ -43,6 +43,19 @@ def keep_positive(df: DataFrame, amount: str = "claim_amount") -> DataFrame:
     return df.where(positive_amount(amount))
 
 
+def with_date_parts(df: DataFrame, col: str = "claim_date") -> DataFrame:
+    """Parses ``col`` strictly into a date and adds claim_year and claim_month."""
+    d = strict_date(col)
+    return (df.withColumn(col, d).withColumn("claim_year", F.year(col))
+            .withColumn("claim_month", F.month(col)))
+
+
+def conform(df: DataFrame, schema) -> DataFrame:
+    """Selects, orders and casts columns to a target schema (absent columns are NULL)."""
+    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None))
+                       .cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def transformed_columns(date_col: str = "claim_date") -> list:
     """Projection from raw claim columns to the transformed claims schema."""
     d = strict_date(date_col)

@@ -69,6 +69,25 @@ LOAD_RULES = [
 ]
 
 
+# The stored suite: the load rules without the policy_id and claim_date checks.
+STORED_RULES = [r for r in LOAD_RULES
+                if not (r.rule_type == "not_null" and r.column in ("policy_id", "claim_date"))]
+# The source suite, declared on the raw table.
+SOURCE_RULES = [
+    not_null("claim_id"), unique("claim_id"), not_null("customer_id"), not_null("policy_id"),
+    not_null("claim_date"), not_null("claim_amount"), in_set("insurance_type", INSURANCE_TYPES),
+    not_null("region"), in_set("status", CLAIM_STATUSES),
+]
+# The model suite, declared on the transformed table.
+MODEL_RULES = [
+    not_null("claim_id"), unique("claim_id"), not_null("region"), not_null("claim_amount"),
+    in_set("amount_category", ["Low", "Medium", "High"]), not_null("claim_year"),
+    not_null("claim_month"),
+]
+PRESETS = {"pipeline": LOAD_RULES, "stored": STORED_RULES, "source": SOURCE_RULES,
+           "model": MODEL_RULES}
+
+
 def checked_view(raw: DataFrame) -> DataFrame:
     """Raw claims as the rules see them: unreadable date text and NaN amounts are NULL."""
     cols = []
