@@ -286,3 +286,20 @@ def state_by_day(raw: DataFrame) -> DataFrame:
                              F.coalesce(F.date_sub(F.col("until"), 1), F.col("last")))).alias("as_of"))
     return (held.join(days, "as_of", "left_semi")
             .select("as_of", "status", F.col("claims").cast("long").alias("claims")))
+
+
+def stale_versions(raw: DataFrame) -> DataFrame:
+    """Per extract_date: delivered versions (rows with a claim_id), and those
+    with an updated_at older than a version of the same claim delivered in an
+    earlier extract: late rows a current-state merge must not let win.
+
+    The window holds one claim's deliveries at a time, ordered by extract day.
+    """
+    day = F.unix_date("extract_date")
+    earlier = (Window.partitionBy("claim_id").orderBy(day)
+               .rangeBetween(Window.unboundedPreceding, -1))
+    rows = raw.where(F.col("claim_id").isNotNull()).select(
+        "extract_date", (F.col("updated_at") < F.max("updated_at").over(earlier)).alias("stale"))
+    return rows.groupBy("extract_date").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count_if(F.col("stale")).alias("stale_versions"))

@@ -227,3 +227,18 @@ def approx_amount_quantiles_by_type(spark: SparkSession, tables_dir: str) -> Dat
     t = _transformed(spark, tables_dir).where(F.col("insurance_type").isNotNull())
     return approx_quantiles_by(t, "insurance_type", "claim_amount", "claims",
                                {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+
+
+def stale_claim_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per extract: versions delivered and those older than an earlier delivery."""
+    return ops.stale_versions(_raw(spark, tables_dir))
+
+
+STALE_CLAIM_VERSIONS_SQL = """
+WITH r AS (SELECT extract_date, updated_at,
+                  max(updated_at) OVER (PARTITION BY claim_id ORDER BY extract_date
+                      RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING) AS seen
+           FROM claim_extracts WHERE claim_id IS NOT NULL)
+SELECT extract_date, count(*) AS versions,
+       count(*) FILTER (WHERE updated_at < seen) AS stale_versions
+FROM r GROUP BY 1"""

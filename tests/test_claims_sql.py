@@ -21,6 +21,7 @@ CASES = [
     (P.claims_duplicate_keys, P.CLAIMS_DUPLICATE_KEYS_SQL),
     (P.claims_state_by_day, P.CLAIMS_STATE_BY_DAY_SQL),
     (P.approx_distinct_customers_by_region, P.APPROX_DISTINCT_CUSTOMERS_BY_REGION_SQL),
+    (P.stale_claim_versions, P.STALE_CLAIM_VERSIONS_SQL),
 ]
 
 
