@@ -61,7 +61,8 @@ def encode_categories(df: DataFrame, cols=CATEGORICAL_FEATURES) -> DataFrame:
     """Adds ``<col>_encoded`` for each categorical column (NULL for NULL)."""
     out = df
     for c in cols:
-        out = out.join(F.broadcast(sorted_codes(df, c)), c, "left")
+        # One row per distinct value: Spark broadcasts it when its measured size allows.
+        out = out.join(sorted_codes(df, c), c, "left")
     return out
 
 
@@ -119,7 +120,7 @@ def stratified_split(df: DataFrame, key: str = "claim_id", label: str = LABEL,
                                  .otherwise(0)).alias("_quota"))
     drawn = df.withColumn("_u", keyed_uniform(F.col(key), "split", seed))
     ranked = rank_in_groups(drawn, [label], "_u", key, rank_col="_rank")
-    return (ranked.join(F.broadcast(quota), ranked[label].eqNullSafe(quota[label]))
+    return (ranked.join(quota, ranked[label].eqNullSafe(quota[label]))
             .drop(quota[label])
             .withColumn(split_col, F.when(F.col("_rank") <= F.col("_quota"), "test")
                         .otherwise("train"))

@@ -184,3 +184,36 @@ def claims_validation_suites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every declared rule suite evaluated against raw or transformed claims."""
     return evaluate_rule_suites(load(spark, tables_dir, "quality_rules"),
                                 load(spark, tables_dir, "claim_extracts"))
+
+
+CLAIMS_ETL_RUN_SQL = """
+WITH v AS (
+  SELECT claim_id, customer_id, policy_id, status, insurance_type,
+         CASE WHEN regexp_full_match(claim_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_strptime(claim_date, '%Y-%m-%d') END AS claim_date,
+         CASE WHEN isnan(claim_amount) THEN NULL ELSE claim_amount END AS claim_amount
+  FROM claim_extracts),
+f AS (
+  SELECT count(*) AS n,
+    count(*) FILTER (WHERE claim_amount > 0) AS transformed,
+    count(*) FILTER (WHERE claim_id IS NULL) + count(*) FILTER (WHERE customer_id IS NULL)
+      + count(*) FILTER (WHERE claim_amount IS NULL) AS null_cells,
+    count(*) FILTER (WHERE status IS NULL OR status NOT IN
+      ('Approved', 'Denied', 'Pending', 'Under Review', 'Settled')) AS invalid_rows,
+    (count(*) FILTER (WHERE claim_id IS NULL) = 0)::INT
+      + (count(*) FILTER (WHERE customer_id IS NULL) = 0)::INT
+      + (count(*) FILTER (WHERE policy_id IS NULL) = 0)::INT
+      + (count(*) FILTER (WHERE claim_date IS NULL) = 0)::INT
+      + (count(*) FILTER (WHERE claim_amount IS NULL) = 0)::INT
+      + (count(*) FILTER (WHERE NOT (claim_amount BETWEEN 0.01 AND 1000000)) = 0)::INT
+      + (count(*) FILTER (WHERE status NOT IN
+           ('Approved', 'Denied', 'Pending', 'Under Review', 'Settled')) = 0)::INT
+      + (count(*) FILTER (WHERE insurance_type NOT IN
+           ('Auto', 'Health', 'Home', 'Life', 'Travel')) = 0)::INT AS ok_rules
+  FROM v)
+SELECT n AS rows_extracted, transformed AS rows_transformed, transformed AS rows_loaded,
+       coalesce(round(100.0 * null_cells / nullif(3 * n, 0), 2), 0.0) AS null_percentage,
+       coalesce(round(100.0 * invalid_rows / nullif(n, 0), 2), 0.0) AS invalid_percentage,
+       8 AS evaluated_rules, ok_rules AS successful_rules, ok_rules = 8 AS validation_success,
+       coalesce(round(100.0 * transformed / nullif(n, 0), 2), 0.0) AS completeness
+FROM f"""

@@ -8,6 +8,7 @@ The library never picks a machine-local folder on its own.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,12 +38,18 @@ def build_session(master: str | None = None, app_name: str = "claimsight",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: persistent job state must live on
-    storage every executor (and a restarted driver) can reach.
+    Raises on a cluster when the session names none: persistent job state must
+    live on storage every executor (and a restarted driver) can reach. A local
+    session without one gets a fresh folder for the run.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; give it a
+        # fresh folder of its own for this run.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
