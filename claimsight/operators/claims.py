@@ -157,9 +157,11 @@ def region_type_rollup(transformed: DataFrame) -> DataFrame:
                          "total_amount")
 
 
-def customer_claim_history(current: DataFrame, n: int = 5) -> DataFrame:
+def customer_claim_history(current: DataFrame, n: int = 5,
+                           customers: DataFrame | None = None) -> DataFrame:
     """Each customer's ``n`` newest current claims, unreadable dates last,
-    ties by claim_id.
+    ties by claim_id; only the customers listed in ``customers`` (a frame with
+    a customer_id column) when given.
 
     ``row_number() <= n`` lets Spark cut each partition to n rows per
     customer before the shuffle, so a customer holding a large share of all
@@ -167,6 +169,8 @@ def customer_claim_history(current: DataFrame, n: int = 5) -> DataFrame:
     """
     d = strict_date("claim_date")
     w = Window.partitionBy("customer_id").orderBy(d.desc_nulls_last(), F.col("claim_id").asc())
+    if customers is not None:
+        current = current.join(customers.select("customer_id"), "customer_id", "left_semi")
     ranked = (current.where(F.col("customer_id").isNotNull())
               .select("customer_id", "claim_id", d.alias("claim_date"), "claim_amount", "status",
                       F.row_number().over(w).alias("rank")))

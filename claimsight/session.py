@@ -8,6 +8,7 @@ The library never picks a machine-local folder on its own.
 from __future__ import annotations
 
 import hashlib
+import os
 import tempfile
 import uuid
 
@@ -46,10 +47,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no shared storage to name; give it a
-        # fresh folder of its own for this run.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-        root = spark.sparkContext.getCheckpointDir()
+        # A single-machine session has no shared storage to name; it keeps its
+        # state in a local folder tied to this version of the code, so later
+        # local sessions resume streams and reuse saved models.
+        local = os.path.join(tempfile.gettempdir(), f"claimsight-state-{code_version()}")
+        os.makedirs(local, exist_ok=True)
+        spark.conf.set("spark.checkpoint.dir", local)
+        spark.sparkContext.setCheckpointDir(os.path.join(local, "rdd"))
+        root = local
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
@@ -58,6 +63,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def code_version() -> str:
+    """Digest of the package's source files: state written by other code is never reused."""
+    digest = hashlib.sha1()
+    package = os.path.dirname(os.path.abspath(__file__))
+    for folder, _, files in sorted(os.walk(package)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(name.encode("utf-8"))
+                    digest.update(fh.read())
+    return digest.hexdigest()[:12]
+
+
 def stable_key(*parts: str) -> str:
     """Short stable digest used to give each input its own state folder."""
     return hashlib.sha1("\x1f".join(parts).encode("utf-8")).hexdigest()[:12]
