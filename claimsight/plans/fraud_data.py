@@ -112,6 +112,3 @@ def claims_dataset_generation(spark: SparkSession, tables_dir: str) -> DataFrame
     n = load(spark, tables_dir, "claim_extracts").count()
     return gen.generate_claims(spark, n, seed=42)
 
-
-def fraud_risk_label_share(labelled: DataFrame) -> float:
-    return labelled.agg(F.avg("risk_label")).first()[0]

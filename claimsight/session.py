@@ -93,12 +93,3 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
     """Fresh folder for one run of a job."""
     return f"{checkpoint_root(spark)}/claimsight/scratch/{job}-{uuid.uuid4().hex[:12]}"
 
-
-def cut_lineage(df):
-    """Materialize ``df`` in the checkpoint folder and return the reloaded frame.
-
-    Used where a plan is reused by several later stages or iterations, so a lost
-    executor recomputes from the checkpoint rather than from the sources.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)

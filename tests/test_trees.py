@@ -11,7 +11,6 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from claimsight.functions.columns import half_precision
 from claimsight.operators import trees as T
