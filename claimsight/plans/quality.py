@@ -98,7 +98,10 @@ def ingest_extracts(raw: DataFrame, table_path: str, quarantine_path: str) -> No
                                         for c in raw.columns])
     bad = raw.where(~readable).withColumn("reason", F.lit("bad_claim_date"))
     for df, path in ((good, table_path), (bad, quarantine_path)):
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Rebalance by day: few files per extract folder, while adaptive
+        # execution still splits a day too large for one task.
+        (df.hint("rebalance", "extract_date")
+           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("extract_date").parquet(path))
 
 
