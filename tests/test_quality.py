@@ -52,3 +52,15 @@ def test_rule_suites(spark, data_root, scale):
         want = duck(tables, _rule_sql(rule))[0][0]
         assert got[rule["rule_id"]]["failed_count"] == want, rule
         assert got[rule["rule_id"]]["success"] == (want == 0)
+
+
+def test_ingest_reruns_and_quarantine(spark, data_root):
+    from claimsight.session import state_dir
+    tables = f"{data_root}/odd"
+    first = Q.claims_extract_ingest(spark, tables).count()
+    again = Q.claims_extract_ingest(spark, tables).count()
+    assert first == again
+    quarantined = spark.read.parquet(f"{state_dir(spark, 'claims_ingest', tables)}/quarantine")
+    total = duck(tables, "SELECT count(*) FROM claim_extracts")[0][0]
+    assert first + quarantined.count() == total
+    assert {r[0] for r in quarantined.select("reason").distinct().collect()} <= {"bad_claim_date"}

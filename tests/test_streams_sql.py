@@ -35,3 +35,22 @@ def test_merge_is_order_free(spark, data_root):
     for d in reversed(days[:5]):
         backward = S.merge_current_state(backward, raw.where(raw.extract_date == d))
     assert_same_rows(forward.collect(), backward.collect())
+
+
+def test_extracts_arriving_in_two_drops(spark, data_root, tmp_path):
+    """Extract files land in two drops; each run applies only the new files and
+    the final tables equal a one-shot computation over all extracts."""
+    from claimsight.sources.tables import load
+    raw = load(spark, f"{data_root}/odd", "claim_extracts")
+    days = sorted(r[0] for r in raw.select("extract_date").distinct().collect())
+    tables = str(tmp_path / "tables")
+    folder = f"{tables}/claim_extracts.parquet"
+    half = days[len(days) // 2]
+    raw.where(raw.extract_date < half).write.mode("append").parquet(folder)
+    S.claims_daily_quality(spark, tables).collect()
+    S.claims_current_state(spark, tables).collect()
+    raw.where(raw.extract_date >= half).write.mode("append").parquet(folder)
+    quality = S.claims_daily_quality(spark, tables).collect()
+    current = S.claims_current_state(spark, tables).collect()
+    assert_same_rows(quality, duck(f"{data_root}/odd", S.CLAIMS_DAILY_QUALITY_SQL))
+    assert_same_rows(current, duck(f"{data_root}/odd", S.CLAIMS_CURRENT_STATE_SQL))
