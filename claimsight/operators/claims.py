@@ -96,6 +96,12 @@ def region_totals(transformed: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("claims"), F.sum("claim_amount").alias("total_amount")))
 
 
+def amount_by(df: DataFrame, key: str, amount: str = "claim_amount") -> DataFrame:
+    """Total amount per non-null value of ``key``, sorted by key."""
+    return (df.where(F.col(key).isNotNull()).groupBy(key)
+            .agg(F.sum(amount).alias(f"total_{amount}")).orderBy(key))
+
+
 def share_by(df: DataFrame, key: str) -> DataFrame:
     """Row count and share of all rows per value of ``key`` (NULL is one group).
 

@@ -59,6 +59,24 @@ def anonymize_claims(current: DataFrame, policyholders: DataFrame, salt: str,
         "claim_id", "claim_amount_noised", "insurance_type", "region", "ip_address_hash")
 
 
+def anonymize(df: DataFrame, salt: str, epsilon: float = 1.0, key: str | None = None,
+              ip_col: str = "ip_address", amount_col: str = "claim_amount",
+              sensitivity: float = 1.0, seed: int | None = None) -> DataFrame:
+    """Personal-data table made publishable: direct identifiers dropped, the IP
+    address replaced by its salted hash, the amount blurred with Laplace noise.
+
+    The noise is keyed by ``key`` when given (reproducible per row with a seed),
+    else by a row id that a retried task assigns again in the same way, so
+    identical rows still get independent noise."""
+    out = drop_identifiers(df)
+    draw_key = key or "_noise_key"
+    if key is None:
+        out = out.withColumn(draw_key, F.monotonically_increasing_id())
+    out = add_laplace_noise(out, amount_col, draw_key, epsilon, sensitivity, seed)
+    out = pseudonymize(out, ip_col, salt)
+    return out.drop("_noise_key") if key is None else out
+
+
 def pseudonymize_policyholders(people: DataFrame, salt: str) -> DataFrame:
     """Personal-data table without names and emails, IP replaced by its salted hash."""
     kept = drop_identifiers(people)

@@ -53,3 +53,25 @@ def test_anonymized_claims(spark, data_root, tmp_path):
         for v in (name, email, ip):
             if v and len(v) > 6:
                 assert v not in text
+
+
+def test_anonymize_personal_rows(spark):
+    import hashlib
+
+    from claimsight.operators.privacy import anonymize
+    # Made-up personal data for the test; two rows are identical on purpose.
+    rows = [("Ana Test", "ana@example.test", "192.0.2.1", 1200.0, "Auto", "North", 0),
+            ("Bo Test", "bo@example.test", "192.0.2.2", 560.5, "Home", "South", 1),
+            ("Bo Test", "bo@example.test", "192.0.2.2", 560.5, "Home", "South", 1),
+            ("Cy Test", None, None, 99.0, "Life", "East", 0)]
+    df = spark.createDataFrame(rows, "customer_name string, email string, ip_address string, "
+                                     "claim_amount double, insurance_type string, region string, "
+                                     "fraud_reported int")
+    out = anonymize(df, SALT, epsilon=1.0).collect()
+    assert [c for c in out[0].asDict()] == ["claim_amount", "insurance_type", "region",
+                                             "fraud_reported", "ip_address_hash"]
+    hashes = {r["ip_address_hash"] for r in out}
+    assert hashlib.sha256(("192.0.2.1" + SALT).encode()).hexdigest() in hashes
+    assert None in hashes
+    twins = [r["claim_amount"] for r in out if r["insurance_type"] == "Home"]
+    assert twins[0] != twins[1]
