@@ -44,14 +44,19 @@ def run_claims_etl(raw: DataFrame, table_path: str) -> DataFrame:
     so a rerun over the same extract gives the same table and figures.
     """
     spark = raw.sparkSession
-    figures = q.load_figures(raw).first()
-    loaded = replace_table(claim_ops.transform_claims(raw), table_path, "claim_id")
-    extracted = figures["rows_extracted"]
-    completeness = round(100.0 * loaded / extracted, 2) if extracted else 0.0
-    row = (extracted, figures["rows_transformed"], loaded, float(figures["null_percentage"]),
-           float(figures["invalid_percentage"]), int(figures["evaluated_rules"]),
-           int(figures["successful_rules"]), bool(figures["validation_success"]), completeness)
-    # Round half up in Spark rather than in Python, which rounds half to even.
+    # The figures, the range sampling and the sorted write all read the
+    # extract: keep it on the executors for the run instead of re-reading it.
+    raw = raw.persist()
+    try:
+        figures = q.load_figures(raw).first()
+        loaded = replace_table(claim_ops.transform_claims(raw), table_path, "claim_id")
+    finally:
+        raw.unpersist()
+    row = (figures["rows_extracted"], figures["rows_transformed"], loaded,
+           float(figures["null_percentage"]), float(figures["invalid_percentage"]),
+           int(figures["evaluated_rules"]), int(figures["successful_rules"]),
+           bool(figures["validation_success"]), None)
+    # Completeness is rounded half up by Spark (Python's round goes half to even).
     return (spark.createDataFrame([row], ETL_RUN_SCHEMA)
             .withColumn("completeness",
                         F.round(F.coalesce(F.try_divide(F.col("rows_loaded") * F.lit(100.0),

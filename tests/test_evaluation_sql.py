@@ -27,3 +27,32 @@ CASES = [
 def test_matches_sql(spark, data_root, job, sql, scale):
     tables = f"{data_root}/{scale}"
     assert_same_rows(job(spark, tables).collect(), duck(tables, sql))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_staged_gate(spark, data_root, scale):
+    import math
+    tables = f"{data_root}/{scale}"
+    rows = P.staged_release_gate(spark, tables).collect()
+    n = duck(tables, "SELECT count(*) FROM model_scores WHERE model = 'forest'")[0][0]
+    sizes = {"5%": 0.05, "25%": 0.25, "50%": 0.5, "100%": 1.0}
+    for r in rows:
+        assert r["sample_size"] == max(1, math.floor(n * sizes[r["stage"]]))
+        assert r["status"] == ("ROLLBACK" if r["accuracy"] < 0.70 else "OK")
+    assert [r["stage"] for r in rows] == list(sizes)[:len(rows)]
+    if rows[-1]["stage"] == "100%":
+        full = duck(tables, """SELECT avg((actual = prediction)::INT),
+                                      count(*) FILTER (WHERE actual = 1 AND prediction = 1),
+                                      count(*) FILTER (WHERE actual = 0 AND prediction = 1),
+                                      count(*) FILTER (WHERE actual = 1 AND prediction = 0)
+                               FROM model_scores WHERE model = 'forest'""")[0]
+        acc, tp, fp, fn = full
+        assert abs(rows[-1]["accuracy"] - acc) < 1e-12
+        f1 = 2 * tp / (2 * tp + fp + fn) if tp else 0.0
+        assert abs(rows[-1]["f1"] - f1) < 1e-12
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        again = P.staged_release_gate(spark, tables).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert again == rows
