@@ -42,3 +42,24 @@ def test_approx_latency_quantiles_rank_error(spark, data_root):
             assert v in sorted_ms
             ranks = [i + 1 for i, x in enumerate(sorted_ms) if x == v]
             assert min(abs(r - q * n) for r in ranks) <= 0.01 * n
+
+
+def test_log_arriving_in_two_drops(spark, data_root, tmp_path):
+    """The log lands in two drops in arrival order (late rows and repeated rows
+    cross the boundary); the monitors end equal to SQL over the whole log."""
+    from pyspark.sql import functions as F
+
+    from claimsight.sources.tables import load
+    src = f"{data_root}/odd"
+    log = load(spark, src, "request_log").coalesce(1).withColumn(
+        "_pos", F.monotonically_increasing_id())
+    n = log.count()
+    tables = str(tmp_path / "tables")
+    folder = f"{tables}/request_log.parquet"
+    log.where(F.col("_pos") < n // 2).drop("_pos").write.mode("append").parquet(folder)
+    S.request_counts(spark, tables).collect()
+    S.latency_p95_windows(spark, tables).collect()
+    log.where(F.col("_pos") >= n // 2).drop("_pos").write.mode("append").parquet(folder)
+    assert_same_rows(S.request_counts(spark, tables).collect(), duck(src, S.REQUEST_COUNTS_SQL))
+    assert_same_rows(S.latency_p95_windows(spark, tables).collect(),
+                     duck(src, S.LATENCY_P95_WINDOWS_SQL))
