@@ -78,11 +78,17 @@ def claims_daily_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_current_state(previous: DataFrame, extract: DataFrame) -> DataFrame:
     """Apply an extract to a current-state table.
 
-    Keeping the greatest version per claim is associative and idempotent, so
-    applying extracts one by one in extract_date order, all at once, or one
-    twice gives the same table.
+    Only claims present in the extract are re-aggregated, from their previous
+    row and their new versions; every other claim passes through an anti-join
+    on the extract's claim ids, which Spark broadcasts when that id list is
+    small, so the large previous table is not shuffled. Keeping the greatest
+    version per claim is associative and idempotent, so applying extracts one
+    by one in extract_date order, all at once, or one twice gives the same table.
     """
-    return claim_ops.current_state(previous.unionByName(extract))
+    ids = extract.select("claim_id").distinct()
+    unchanged = previous.join(ids, "claim_id", "left_anti")
+    touched = previous.join(ids, "claim_id", "left_semi").unionByName(extract)
+    return unchanged.unionByName(claim_ops.current_state(touched))
 
 
 def claims_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
