@@ -93,7 +93,8 @@ def read_upsert_log(spark: SparkSession, path: str, schema, keys: list[str]) ->
         return spark.createDataFrame([], schema)
     paths = [f"{path}/batch_id={i}" for i in ids]
     rows = spark.read.schema(schema).parquet(*paths).withColumn(
-        "_batch", F.regexp_extract(F.input_file_name(), r"batch_id=([0-9]+)", 1).cast("long"))
+        "_batch", F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=([0-9]+)", 1)
+        .cast("long"))
     w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
     return (rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
             .drop("_n", "_batch"))
