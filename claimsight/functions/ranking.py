@@ -26,7 +26,8 @@ def rank_in_groups(df: DataFrame, groups: list[str], order: str, tie: str,
     (a value in [0, 1], e.g. a keyed uniform draw), ties by ``tie``.
 
     With ``size_col``, also adds the group's row count, summed from the
-    bucket totals."""
+    bucket totals. ``tie`` should be a unique key: rows with equal keys draw
+    equal values and therefore share one bucket."""
     b = "_bucket"
     with_b = df.withColumn(b, unit_bucket(F.col(order), buckets))
     sizes = with_b.groupBy(*groups, b).agg(F.count(F.lit(1)).alias("_size"))

@@ -303,13 +303,17 @@ def stale_versions(raw: DataFrame) -> DataFrame:
     with an updated_at older than a version of the same claim delivered in an
     earlier extract: late rows a current-state merge must not let win.
 
-    The window holds one claim's deliveries at a time, ordered by extract day.
+    Rows are first counted per (claim, extract, update time), so repeated
+    copies of one version collapse before the per-claim window, which then
+    holds one claim's distinct deliveries ordered by extract day.
     """
-    day = F.unix_date("extract_date")
-    earlier = (Window.partitionBy("claim_id").orderBy(day)
+    per = (raw.where(F.col("claim_id").isNotNull())
+           .groupBy("claim_id", "extract_date", "updated_at")
+           .agg(F.count(F.lit(1)).alias("n")))
+    earlier = (Window.partitionBy("claim_id").orderBy(F.unix_date("extract_date"))
                .rangeBetween(Window.unboundedPreceding, -1))
-    rows = raw.where(F.col("claim_id").isNotNull()).select(
-        "extract_date", (F.col("updated_at") < F.max("updated_at").over(earlier)).alias("stale"))
-    return rows.groupBy("extract_date").agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.count_if(F.col("stale")).alias("stale_versions"))
+    flagged = per.select("extract_date", "n",
+                         (F.col("updated_at") < F.max("updated_at").over(earlier)).alias("stale"))
+    return flagged.groupBy("extract_date").agg(
+        F.sum("n").alias("versions"),
+        F.sum(F.when(F.col("stale"), F.col("n")).otherwise(0)).cast("long").alias("stale_versions"))
