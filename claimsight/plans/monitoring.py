@@ -35,3 +35,17 @@ def approx_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     ok = log.where(F.col("status") == "success").withColumn("ms", F.col("latency_s") * 1000.0)
     return approx_quantiles_by(ok, "model_type", "ms", "requests",
                                {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99})
+
+
+def prediction_rate_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily predictions and fraud share per model from the de-duplicated log."""
+    log = mon.distinct_requests(load(spark, tables_dir, "request_log"))
+    return mon.prediction_rate_by_day(log)
+
+
+PREDICTION_RATE_BY_DAY_SQL = """
+SELECT model_type, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS predictions,
+       avg(prediction::DOUBLE) AS fraud_rate
+FROM (SELECT DISTINCT * FROM request_log)
+WHERE status = 'success' AND prediction IS NOT NULL
+GROUP BY 1, 2"""

@@ -18,6 +18,7 @@ CASES = [
     (S.model_latest_status, S.MODEL_LATEST_STATUS_SQL),
     (S.request_log_dedup, S.REQUEST_LOG_DEDUP_SQL),
     (B.latency_summary, B.LATENCY_SUMMARY_SQL),
+    (B.prediction_rate_by_day, B.PREDICTION_RATE_BY_DAY_SQL),
 ]
 
 
