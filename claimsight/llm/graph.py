@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsight.session import checkpoint_root
+from claimsight.session import checkpoint_root, scratch_dir
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -18,6 +18,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The frame, written once as Parquet below the session's shared checkpoint folder."""
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the edges ``(a, b)`` but the components' own.
 

@@ -6,13 +6,17 @@ and ``benchmark.parquet``, works on the whole table and returns one row per docu
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsight.llm import simhash, substrings
+from claimsight.llm import (decontamination, language_model, languages, mixing, simhash, substrings, tokens,
+                            urls, webpages)
 
 #: White space between words: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = r"[\x20\x09-\x0D]+"
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -32,3 +36,62 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = simhash.near_duplicate_classes(_table(spark, tables_dir, "documents"), shingle=3, distance=3)
     return found.select("row.doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                         "component_id")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix with source weights 5, 2, 1 takes from each document."""
+    docs = _table(spark, tables_dir, "documents")
+    mixed = mixing.mix_sources(docs, F.regexp_count("text", F.lit(WORD)), weights=(5, 2, 1), limit=3)
+    return mixed.select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document the benchmark items it holds, and whether it holds any."""
+    found = decontamination.find_benchmark_items(_table(spark, tables_dir, "documents").select("doc_id", "text"),
+                                                 _table(spark, tables_dir, "benchmark"))
+    return found.select("row.doc_id", (F.size("items") > 0).alias("contaminated"),
+                        F.col("items.item_id").alias("item_ids"),
+                        F.coalesce(F.array_max("items.coverage"), F.lit(0.0)).alias("coverage"))
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document, learned from two thirds of them."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    prototypes = languages.learn_prototypes(docs.where(~held_out))
+    found = languages.identify_languages(docs, prototypes, keep=["doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out")])
+    return found.select("row.doc_id", "row.held_out", "lang_pred", "score")
+
+
+#: Verdicts for parts of the web that need no evidence from links.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
+             "com/fr/": "allow", "com/de/": "block"}
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block each page by rule, or by the trust of its host in the link graph."""
+    judged = urls.judge_urls(_table(spark, tables_dir, "pages"), URL_RULES, keep=["page_id"])
+    return judged.select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each page."""
+    found = webpages.extract_main_text(_table(spark, tables_dir, "pages"), keep=["page_id", "url"])
+    return found.select("row.*", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Tokens of each document under the vocabulary of a SentencePiece model file."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counted = tokens.count_tokens(_table(spark, tables_dir, "documents"), tokens.read_vocabulary(path), keep=["doc_id"])
+    return counted.select("row.doc_id", "n_tokens")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of each document under a model learned from six sevenths of them."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    model, counts = language_model.train(docs.where(~held_out))
+    scored = language_model.score_texts(docs, model, counts, keep=["doc_id", held_out.alias("held_out")])
+    return scored.select("row.*", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+                         "base_score", "score")

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsight.llm.graph import stored
 from claimsight.llm.words import RollingHash, Words, chunks
 
 #: Words in an anchor phrase.
@@ -83,13 +84,18 @@ def _index_entries(window: int):
     return run
 
 
-def _boundary_windows(window: int):
+def _texts(batch: pa.RecordBatch, text: str) -> list[bytes | None]:
+    """The text column inside ``row``, as UTF-8 bytes."""
+    return batch["row"].field(text).cast(pa.binary()).to_pylist()
+
+
+def _boundary_windows(window: int, text: str):
     """Task function: every window of the blocks named beside a text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            keys, texts, places = (batch[c].to_pylist() for c in ("key", "text", "places"))
+            keys, places, texts = batch["key"].to_pylist(), batch["places"].to_pylist(), _texts(batch, text)
             for part in chunks(texts):
                 rows = []
                 for k in range(part.start, part.stop):
@@ -121,12 +127,12 @@ def _boundary_windows(window: int):
     return run
 
 
-def _cut(window: int):
+def _cut(window: int, text_name: str):
     """Task function: take the marked words out of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, places = batch["text"].to_pylist(), batch["places"]
+            texts, places = _texts(batch, text_name), batch["places"]
             kept, n_words, n_removed, spans = [], [], [], []
             for part in chunks(texts):
                 words = Words(texts[part])
@@ -184,15 +190,14 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
     repeated rows count as occurrences of each other. Hashes have 64 bits: the chance that
     a block is taken for another is the number of blocks in the corpus over 2**64.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col(text).cast("binary").alias("text"))
-    rows = rows.withColumn("key", F.xxhash64("text"))
-    blocks = rows.select("key", "text").mapInArrow(
-        _index_entries(window), "key long, place long, anchor long, block long")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.col(text).cast("binary")).alias("key"))
+    blocks = (rows.select("key", F.col("row")[text].cast("binary").alias("text"))
+              .mapInArrow(_index_entries(window), "key long, place long, anchor long, block long"))
 
     # The index: one entry for each different block, with a place where it stands.
-    index = blocks.groupBy("block").agg(
+    index = stored(blocks.groupBy("block").agg(
         F.count("*").alias("copies"), F.first("anchor").alias("anchor"),
-        F.first("key").alias("key"), F.first("place").alias("place"))
+        F.first("key").alias("key"), F.first("place").alias("place")), "passage-index")
     repeated = index.where("copies > 1").select("block")
     inside = blocks.select("block", "key", "place").join(repeated, "block", "left_semi")
 
@@ -203,16 +208,23 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
     boundary = (index.join(anchors, "anchor", "left_semi")
                 .groupBy("key")
                 .agg(F.collect_list(F.expr("if(copies = 1, place, -place)")).alias("places")))
-    windows = (rows.join(boundary, "key").select("key", "text", "places")
-               .mapInArrow(_boundary_windows(window), "window long, key long, place long, copies int"))
-    again = windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window")
-    edges = windows.where("copies = 1").join(again, "window", "left_semi")
+    # Both joins take whole rows by the same probe, so Spark shuffles the texts once for all.
+    # The probe is no grouping key of the other side, which lets Spark split a text that very
+    # many rows share.
+    probe = F.xxhash64("key").alias("probe")
+    rows = rows.select("row", "key", probe)
+    windows = (rows.join(boundary.select(probe, "places"), "probe").select("row", "key", "places")
+               .mapInArrow(_boundary_windows(window, text), "window long, key long, place long, copies int"))
+    again = (windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1")
+             .select(F.xxhash64("window").alias("probe")))
+    edges = (windows.where("copies = 1").select("key", "place", F.xxhash64("window").alias("probe"))
+             .join(again, "probe", "left_semi"))
 
     marks = (inside.select("key", "place").union(edges.select("key", "place"))
              .groupBy("key").agg(F.collect_set("place").alias("places")))
-    out = docs.select(F.struct("*").alias("row")).schema["row"].dataType.simpleString()
-    return (rows.join(marks, "key", "left").select("row", "text", "places")
-            .mapInArrow(_cut(window), f"row {out}, kept binary, n_words long, n_removed long, "
+    row_type = rows.schema["row"].dataType.simpleString()
+    return (rows.join(marks.select(probe, "places"), "probe", "left").select("row", "key", "places")
+            .mapInArrow(_cut(window, text), f"row {row_type}, kept binary, n_words long, n_removed long, "
                                       "spans array<struct<first_word:long,end_word:long>>")
             .select("row", F.col("kept").cast("string").alias("kept_text"),
                     "n_words", "n_removed", "spans"))
