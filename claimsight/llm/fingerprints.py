@@ -100,7 +100,8 @@ def with_fingerprints(docs: DataFrame, texts: list[str], keep: list[str]) -> Dat
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # A few rows at a time: each holds several texts.
+        for batch in (whole.slice(k, 256) for whole in batches for k in range(0, whole.num_rows, 256)):
             columns = []
             for k in range(len(texts)):
                 values = batch[f"text{k}"].to_pylist()
