@@ -6,6 +6,7 @@ inside whole-stage code generation.
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 from pyspark.sql import Column
@@ -76,6 +77,49 @@ def keyed_uniform(key: Column | str, tag: str, seed: int = 42) -> Column:
     return (h + F.lit(0.5)) / F.lit(4294967296.0)
 
 
+def even_uniform(key: Column | str, tag: str, seed: int = 42) -> Column:
+    """U(0, 1) values spread evenly over consecutive keys.
+
+    Each key moves on by a step fixed by tag and seed, modulo 1. Shares and means over
+    n consecutive keys are off by about 1 / n, where independent draws are off by
+    1 / sqrt(n).
+    """
+    digest = hashlib.md5(f"{seed}:{tag}".encode()).digest()
+    step, start = (int.from_bytes(part, "big") / 2.0 ** 64 for part in (digest[:8], digest[8:]))
+    moved = _col(key) * F.lit(step) + F.lit(start)
+    return F.least(F.greatest(moved - F.floor(moved), F.lit(2.0 ** -53)), F.lit(1 - 2.0 ** -53))
+
+
+#: Acklam's rational approximation of the inverse normal distribution function (relative error 1.2e-9):
+#: numerator and denominator for the middle, then for the tails beyond ``NORMAL_TAIL``.
+NORMAL_MIDDLE = ([-3.969683028665376e+01, 2.209460984245205e+02, -2.759285104469687e+02,
+                  1.383577518672690e+02, -3.066479806614716e+01, 2.506628277459239e+00],
+                 [-5.447609879822406e+01, 1.615858368580409e+02, -1.556989798598866e+02,
+                  6.680131188771972e+01, -1.328068155288572e+01, 1.0])
+NORMAL_TAILS = ([-7.784894002430293e-03, -3.223964580411365e-01, -2.400758277161838e+00,
+                 -2.549732539343734e+00, 4.374664141464968e+00, 2.938163982698783e+00],
+                [7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e+00,
+                 3.754408661907416e+00, 1.0])
+NORMAL_TAIL = 0.02425
+
+
+def _polynomial(x: Column, factors: list[float]) -> Column:
+    total = F.lit(factors[0])
+    for factor in factors[1:]:
+        total = total * x + F.lit(factor)
+    return total
+
+
+def inverse_normal(u: Column) -> Column:
+    """The value below which a standard normal draw lies with probability ``u``."""
+    middle = u - F.lit(0.5)
+    square = middle * middle
+    far = F.sqrt(F.lit(-2.0) * F.log(F.least(u, F.lit(1.0) - u)))
+    tail = _polynomial(far, NORMAL_TAILS[0]) / _polynomial(far, NORMAL_TAILS[1])
+    return (F.when(u < NORMAL_TAIL, tail).when(u > 1 - NORMAL_TAIL, -tail)
+            .otherwise(middle * _polynomial(square, NORMAL_MIDDLE[0]) / _polynomial(square, NORMAL_MIDDLE[1])))
+
+
 def standard_normal(key: Column | str, tag: str, seed: int = 42) -> Column:
     """N(0, 1) draw by Box-Muller over two keyed uniforms."""
     u1 = keyed_uniform(key, tag + ":n1", seed)
@@ -83,31 +127,32 @@ def standard_normal(key: Column | str, tag: str, seed: int = 42) -> Column:
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
 
 
-def poisson(key: Column | str, tag: str, lam: float, seed: int = 42, max_k: int = 40) -> Column:
+def poisson(key: Column | str, tag: str, lam: float, seed: int = 42, draw=keyed_uniform) -> Column:
     """Poisson(lam) draw by inverse CDF: the number of CDF steps below the uniform."""
-    u = keyed_uniform(key, tag, seed)
-    cdf, term, steps = 0.0, math.exp(-lam), []
-    for k in range(max_k):
-        cdf += term
-        if cdf >= 1.0 - 1e-15:
-            break
+    u = draw(key, tag, seed)
+    k, cdf, term, steps = 0, math.exp(-lam), math.exp(-lam), []
+    while cdf < 1.0 - 1e-15 and (k < lam or term > 1e-18):
         steps.append(F.when(u > F.lit(cdf), 1).otherwise(0))
-        term *= lam / (k + 1)
+        k += 1
+        term *= lam / k
+        cdf += term
     total = F.lit(0)
     for s in steps:
         total = total + s
     return total.cast("int")
 
 
-def uniform_int(key: Column | str, tag: str, lo: int, hi: int, seed: int = 42) -> Column:
+def uniform_int(key: Column | str, tag: str, lo: int, hi: int, seed: int = 42,
+                draw=keyed_uniform) -> Column:
     """Uniform integer in [lo, hi]."""
-    u = keyed_uniform(key, tag, seed)
+    u = draw(key, tag, seed)
     return (F.lit(lo) + F.floor(u * F.lit(hi - lo + 1))).cast("long")
 
 
-def uniform_choice(key: Column | str, tag: str, values: list[str], seed: int = 42) -> Column:
+def uniform_choice(key: Column | str, tag: str, values: list[str], seed: int = 42,
+                   draw=keyed_uniform) -> Column:
     """Uniform pick from a fixed list of values."""
-    idx = F.floor(keyed_uniform(key, tag, seed) * F.lit(len(values))).cast("int") + 1
+    idx = F.floor(draw(key, tag, seed) * F.lit(len(values))).cast("int") + 1
     return F.element_at(F.array(*[F.lit(v) for v in values]), idx)
 
 

@@ -288,7 +288,7 @@ def state_by_day(raw: DataFrame) -> DataFrame:
         "day", "status",
         F.sum("delta").over(by_status.rowsBetween(Window.unboundedPreceding, 0)).alias("claims"),
         F.lead("day").over(by_status).alias("until"),
-        F.max("day").over(Window.partitionBy()).alias("last"))
+        raw.agg(F.max("extract_date")).scalar().alias("last"))
     days = raw.select(F.col("extract_date").alias("as_of")).distinct()
     held = running.where(F.col("claims") > 0).select(
         "status", "claims",

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from claimsight.functions.columns import (
     CLAIM_STATUSES,
     INSURANCE_TYPES,
+    even_uniform,
+    inverse_normal,
     keyed_uniform,
     poisson,
-    standard_normal,
     uniform_choice,
     uniform_int,
 )
@@ -62,26 +63,29 @@ def generate_claims(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
 
 def generate_fraud_features(spark: SparkSession, n: int, seed: int = 42,
                             first_id: int = 1000) -> DataFrame:
-    """``n`` unlabelled fraud cases with the fraud table's column recipes."""
+    """``n`` unlabelled fraud cases with the fraud table's column recipes.
+
+    Values are spread evenly over the rows, so shares and means are close to the
+    recipe's at any size."""
     rid = F.col("rid")
 
     def normal(tag, mean, sd):
-        return F.lit(mean) + F.lit(sd) * standard_normal(rid, tag, seed)
+        return F.lit(mean) + F.lit(sd) * inverse_normal(even_uniform(rid, tag, seed))
 
     injury = F.round(F.greatest(F.lit(0.0), normal("injury", 5000.0, 10000.0)), 2)
     vehicle = F.round(F.greatest(F.lit(0.0), normal("vehicle", 15000.0, 20000.0)), 2)
     base = _rows(spark, n, first_id).select(
         rid.alias("claim_id"),
         normal("age", 40.0, 12.0).cast("int").alias("age"),
-        uniform_int(rid, "months", 1, 479, seed).cast("int").alias("months_as_customer"),
+        uniform_int(rid, "months", 1, 479, seed, even_uniform).cast("int").alias("months_as_customer"),
         F.round(normal("premium", 1200.0, 300.0), 2).alias("policy_annual_premium"),
-        uniform_choice(rid, "region", FRAUD_REGIONS, seed).alias("region"),
-        uniform_choice(rid, "type", FRAUD_TYPES, seed).alias("insurance_type"),
-        poisson(rid, "previous", 0.5, seed).alias("num_previous_claims"),
-        F.when(keyed_uniform(rid, "police", seed) < 0.3, 1).otherwise(0).alias("police_report_filed"),
-        uniform_int(rid, "witnesses", 0, 3, seed).cast("int").alias("witnesses"),
+        uniform_choice(rid, "region", FRAUD_REGIONS, seed, even_uniform).alias("region"),
+        uniform_choice(rid, "type", FRAUD_TYPES, seed, even_uniform).alias("insurance_type"),
+        poisson(rid, "previous", 0.5, seed, even_uniform).alias("num_previous_claims"),
+        F.when(even_uniform(rid, "police", seed) < 0.3, 1).otherwise(0).alias("police_report_filed"),
+        uniform_int(rid, "witnesses", 0, 3, seed, even_uniform).cast("int").alias("witnesses"),
         injury.alias("injury_claim"), vehicle.alias("vehicle_claim"),
-        keyed_uniform(rid, "label_noise", seed).alias("_noise"))
+        even_uniform(rid, "label_noise", seed).alias("_noise"))
     total = F.col("injury_claim") + F.col("vehicle_claim")
     return base.withColumn("total_claim_amount", total).withColumn("claim_amount", total)
 

@@ -1,14 +1,11 @@
 """Privacy jobs: anonymized claims extract and pseudonymized policyholders.
 
 The salt comes from the caller or from the session setting
-``claimsight.privacy.salt``; without either, a fresh random salt is used for
-the run (hashes are then not linkable across runs). It is never written out.
+``claimsight.privacy.salt``; a job without either stops. It is never written out.
 """
 
 from __future__ import annotations
 
-import secrets
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -30,7 +27,10 @@ ANONYMIZED_SCHEMA = T.StructType([
 
 
 def session_salt(spark: SparkSession, salt: str | None = None) -> str:
-    return salt or spark.conf.get(SALT_SETTING, None) or secrets.token_hex(16)
+    found = salt or spark.conf.get(SALT_SETTING, None)
+    if not found:
+        raise ValueError(f"no salt: pass one or set {SALT_SETTING}")
+    return found
 
 
 def anonymized_claims(spark: SparkSession, tables_dir: str, salt: str | None = None,

@@ -15,11 +15,9 @@ from claimsight.functions.columns import strict_date
 from claimsight.operators import claims as claim_ops
 from claimsight.operators import quality as q
 from claimsight.session import state_dir
-from claimsight.sources.files import replace_table
+from claimsight.sources.files import publish_table
 from claimsight.sources.tables import CLAIM_EXTRACTS, load
 
-MAX_DECLARED_RULES = 10000
-
 ETL_RUN_SCHEMA = T.StructType([
     T.StructField("rows_extracted", T.LongType()),
     T.StructField("rows_transformed", T.LongType()),
@@ -44,14 +42,8 @@ def run_claims_etl(raw: DataFrame, table_path: str) -> DataFrame:
     so a rerun over the same extract gives the same table and figures.
     """
     spark = raw.sparkSession
-    # The figures, the range sampling and the sorted write all read the
-    # extract: keep it on the executors for the run instead of re-reading it.
-    raw = raw.persist()
-    try:
-        figures = q.load_figures(raw).first()
-        loaded = replace_table(claim_ops.transform_claims(raw), table_path, "claim_id")
-    finally:
-        raw.unpersist()
+    figures = q.load_figures(raw).first()
+    loaded = publish_table(claim_ops.transform_claims(raw), table_path, "claim_id").count()
     row = (figures["rows_extracted"], figures["rows_transformed"], loaded,
            float(figures["null_percentage"]), float(figures["invalid_percentage"]),
            int(figures["evaluated_rules"]), int(figures["successful_rules"]),
@@ -73,9 +65,7 @@ def claims_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def claims_transformed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The transformed claims table as the daily job writes it, read back."""
     raw = load(spark, tables_dir, "claim_extracts")
-    path = state_dir(spark, "claims_table", tables_dir)
-    replace_table(claim_ops.transform_claims(raw), path, "claim_id")
-    return spark.read.parquet(path)
+    return publish_table(claim_ops.transform_claims(raw), state_dir(spark, "claims_table", tables_dir), "claim_id")
 
 
 CLAIMS_TRANSFORMED_LOAD_SQL = """
@@ -89,34 +79,39 @@ FROM (SELECT *, CASE WHEN regexp_full_match(claim_date, '[0-9]{4}-[0-9]{2}-[0-9]
       FROM claim_extracts WHERE claim_amount > 0 AND NOT isnan(claim_amount))"""
 
 
-def ingest_extracts(raw: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Type raw extract rows into a claims table partitioned by extract_date.
+def ingest_extracts(raw: DataFrame, path: str) -> None:
+    """Type raw extract rows into a table partitioned by extract_date.
 
-    Rows whose claim_date text is not an exact real day go to the quarantine
-    with reason 'bad_claim_date' and their original columns. Both outputs
-    replace only the extract_date folders present in ``raw``, so ingesting an
-    extract again replaces it instead of duplicating it.
+    ``claim_day`` is the typed claim date. Rows whose claim_date text is not an
+    exact real day have the reason 'bad_claim_date'. Good and quarantined rows
+    of a day lie in one folder, so ingesting an extract again replaces both.
     """
-    d = strict_date("claim_date")
-    readable = F.col("claim_date").isNull() | d.isNotNull()
-    good = raw.where(readable).select(*[d.alias("claim_date") if c == "claim_date" else F.col(c)
-                                        for c in raw.columns])
-    bad = raw.where(~readable).withColumn("reason", F.lit("bad_claim_date"))
-    for df, path in ((good, table_path), (bad, quarantine_path)):
-        # Rebalance by day: few files per extract folder, while adaptive
-        # execution still splits a day too large for one task.
-        (df.hint("rebalance", "extract_date")
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("extract_date").parquet(path))
+    day = strict_date("claim_date")
+    bad = F.col("claim_date").isNotNull() & day.isNull()
+    typed = raw.select("*", day.alias("claim_day"), F.when(bad, "bad_claim_date").alias("reason"))
+    # Rebalance by day: few files per extract folder, while adaptive
+    # execution still splits a day too large for one task.
+    (typed.hint("rebalance", "extract_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("extract_date").parquet(path))
+
+
+def read_ingested(spark: SparkSession, path: str) -> DataFrame:
+    """The typed claims rows."""
+    good = spark.read.parquet(path).where("reason is null").drop("claim_date", "reason")
+    return good.withColumnRenamed("claim_day", "claim_date").select(*INGESTED_SCHEMA.fieldNames())
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that could not be typed, as delivered, with a reason."""
+    return spark.read.parquet(path).where("reason is not null").select(*CLAIM_EXTRACTS.fieldNames(), "reason")
 
 
 def claims_extract_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed claims rows after ingest (quarantined rows are kept aside)."""
-    raw = load(spark, tables_dir, "claim_extracts")
-    base = state_dir(spark, "claims_ingest", tables_dir)
-    ingest_extracts(raw, f"{base}/claims", f"{base}/quarantine")
-    return spark.read.schema(INGESTED_SCHEMA).parquet(f"{base}/claims").select(
-        *INGESTED_SCHEMA.fieldNames())
+    path = state_dir(spark, "claims_ingest", tables_dir)
+    ingest_extracts(load(spark, tables_dir, "claim_extracts"), path)
+    return read_ingested(spark, path)
 
 
 CLAIMS_EXTRACT_INGEST_SQL = """
@@ -167,10 +162,7 @@ def evaluate_rule_suites(rules: DataFrame, raw: DataFrame) -> DataFrame:
     The rules table is configuration, so its rows are read on the driver to
     build one aggregation per target table; the claims are never collected.
     """
-    declared = rules.limit(MAX_DECLARED_RULES + 1).collect()
-    if len(declared) > MAX_DECLARED_RULES:
-        raise ValueError(f"more than {MAX_DECLARED_RULES} declared rules")
-    parsed = q.rules_from_table([r.asDict() for r in declared])
+    parsed = q.rules_from_table([r.asDict() for r in rules.collect()])
     targets = {"model": claim_ops.transform_claims(raw), "raw": q.checked_view(raw)}
     parts = []
     for target, df in targets.items():
@@ -178,6 +170,9 @@ def evaluate_rule_suites(rules: DataFrame, raw: DataFrame) -> DataFrame:
                   if (suite == "model") == (target == "model")]
         if chosen:
             parts.append(q.validate(df, [r for _, r in chosen], [rid for rid, _ in chosen]))
+    if not parts:
+        return rules.select("rule_id", "suite", "rule_type", "column_name",
+                            F.lit(None).cast("long").alias("failed_count"), F.lit(None).cast("boolean").alias("success"))
     results = parts[0]
     for p in parts[1:]:
         results = results.unionByName(p)

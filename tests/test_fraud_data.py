@@ -58,24 +58,48 @@ def test_approx_labels_within_band(spark, data_root):
     assert abs(sum(approx.values()) / n - 0.15) <= 0.001 + 0.01
 
 
-def test_generated_fraud_table(spark, data_root):
-    rows = P.fraud_dataset_generation(spark, f"{data_root}/sf0.1").collect()
+def test_inverse_normal(spark):
+    from statistics import NormalDist
+
+    from pyspark.sql import functions as F
+
+    from claimsight.functions.columns import inverse_normal
+    rows = spark.range(1, 1000).select((F.col("id") / 1000).alias("u")).select("u", inverse_normal(F.col("u")).alias("x"))
+    assert all(abs(NormalDist().inv_cdf(r.u) - r.x) < 1e-7 for r in rows.collect())
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_generated_fraud_table(spark, data_root, scale):
+    rows = P.fraud_dataset_generation(spark, f"{data_root}/{scale}").collect()
     n = len(rows)
-    assert n == duck(f"{data_root}/sf0.1", "SELECT count(*) FROM fraud_training")[0][0]
-    assert [r["claim_id"] for r in rows[:2]] == [1000, 1001]
+    assert n == duck(f"{data_root}/{scale}", "SELECT count(*) FROM fraud_training")[0][0]
+    assert sorted(r["claim_id"] for r in rows) == list(range(1000, 1000 + n))
+
+    def within(mean, sd, values):
+        return abs(sum(values) / n - mean) <= 3 * sd / math.sqrt(n)
+
+    def rate(p, values):
+        return within(p, math.sqrt(p * (1 - p)), values)
 
-    def within(mean, p_or_sd, values, binary=False):
-        se = math.sqrt(p_or_sd * (1 - p_or_sd) / n) if binary else p_or_sd / math.sqrt(n)
-        return abs(sum(values) / n - mean) <= 3 * se
+    def clipped(mean, sd, column):  # a normal draw with negative values set to 0
+        z = mean / sd
+        below, density = 0.5 * math.erfc(z / math.sqrt(2)), math.exp(-z * z / 2) / math.sqrt(2 * math.pi)
+        first = mean * (1 - below) + sd * density
+        second = (mean ** 2 + sd ** 2) * (1 - below) + mean * sd * density
+        return within(first, math.sqrt(second - first ** 2), [r[column] for r in rows])
 
-    assert within(0.3, 0.3, [r["police_report_filed"] for r in rows], binary=True)
+    assert rate(0.3, [r["police_report_filed"] for r in rows])
     assert within(0.5, math.sqrt(0.5), [r["num_previous_claims"] for r in rows])
+    assert within(39.5, 12, [r["age"] for r in rows])
     assert within(1200, 300, [r["policy_annual_premium"] for r in rows])
     assert within(240, math.sqrt((479 ** 2 - 1) / 12), [r["months_as_customer"] for r in rows])
-    assert abs(sum(r["fraud_reported"] for r in rows) / n - 0.15) <= 0.001
-    for r in rows[:1000]:
-        assert r["total_claim_amount"] == r["claim_amount"]
-        assert r["injury_claim"] >= 0 and r["vehicle_claim"] >= 0
+    assert within(1.5, math.sqrt(15 / 12), [r["witnesses"] for r in rows])
+    assert clipped(5000, 10000, "injury_claim") and clipped(15000, 20000, "vehicle_claim")
+    for column, kinds in (("region", 5), ("insurance_type", 4)):
+        values = [r[column] for r in rows]
+        assert len(set(values)) == kinds and all(rate(1 / kinds, [v == kind for v in values]) for kind in set(values))
+    assert abs(sum(r["fraud_reported"] for r in rows) / n - 0.15) <= 0.001 + 1 / n
+    assert all(r["total_claim_amount"] == r["claim_amount"] for r in rows)
 
 
 def test_generated_claims_table(spark, data_root):

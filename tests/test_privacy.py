@@ -6,6 +6,8 @@ from __future__ import annotations
 import glob
 import statistics
 
+import pytest
+
 from claimsight.plans import privacy as P
 from tests.conftest import assert_same_rows, duck
 
@@ -39,6 +41,7 @@ def test_anonymized_claims(spark, data_root, tmp_path):
     for r in got:
         w = want[r["claim_id"]]
         assert r["ip_address_hash"] == w[4]
+        assert (r["insurance_type"], r["region"]) == (w[2], w[3])
         if w[1] is not None and w[1] == w[1]:
             noise.append(r["claim_amount_noised"] - w[1])
         else:
@@ -55,6 +58,11 @@ def test_anonymized_claims(spark, data_root, tmp_path):
                 assert v not in text
 
 
+def test_salt_is_required(spark, data_root):
+    with pytest.raises(ValueError, match="salt"):
+        P.policyholder_pseudonyms(spark, f"{data_root}/odd")
+
+
 def test_anonymize_personal_rows(spark):
     import hashlib
 

@@ -4,8 +4,11 @@ statement per rule, and reruns of the load."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimsight.plans import quality as Q
+from claimsight.session import state_dir
+from claimsight.sources.files import read_published
 from tests.conftest import assert_same_rows, duck
 
 _DAY = ("CASE WHEN regexp_full_match(claim_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
@@ -55,12 +58,35 @@ def test_rule_suites(spark, data_root, scale):
 
 
 def test_ingest_reruns_and_quarantine(spark, data_root):
-    from claimsight.session import state_dir
     tables = f"{data_root}/odd"
     first = Q.claims_extract_ingest(spark, tables).count()
     again = Q.claims_extract_ingest(spark, tables).count()
     assert first == again
-    quarantined = spark.read.parquet(f"{state_dir(spark, 'claims_ingest', tables)}/quarantine")
+    quarantined = Q.read_quarantine(spark, state_dir(spark, "claims_ingest", tables))
     total = duck(tables, "SELECT count(*) FROM claim_extracts")[0][0]
     assert first + quarantined.count() == total
     assert {r[0] for r in quarantined.select("reason").distinct().collect()} <= {"bad_claim_date"}
+
+
+def test_corrected_extract_replaces_its_quarantined_rows(spark, data_root, tmp_path):
+    from claimsight.sources.tables import load
+    rows = load(spark, f"{data_root}/sf0.001", "claim_extracts").limit(6).withColumn("extract_date", F.lit("2024-07-01").cast("date"))
+    path = str(tmp_path / "ingest")
+    Q.ingest_extracts(rows.withColumn("claim_date", F.lit("unknown")), path)
+    assert (Q.read_ingested(spark, path).count(), Q.read_quarantine(spark, path).count()) == (0, 6)
+    Q.ingest_extracts(rows.withColumn("claim_date", F.lit("2024-02-29")), path)
+    assert (Q.read_ingested(spark, path).count(), Q.read_quarantine(spark, path).count()) == (6, 0)
+
+
+def test_earlier_frames_survive_a_new_load(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    before = Q.claims_transformed_load(spark, tables)
+    Q.claims_etl_run(spark, tables)
+    assert before.count() == read_published(spark, state_dir(spark, "claims_table", tables)).count()
+
+
+def test_no_declared_rules(spark, data_root):
+    from claimsight.sources.tables import load
+    tables = f"{data_root}/sf0.001"
+    none = load(spark, tables, "quality_rules").limit(0)
+    assert Q.evaluate_rule_suites(none, load(spark, tables, "claim_extracts")).count() == 0

@@ -26,6 +26,12 @@ def test_odd_bodies(spark):
         (5, ""),
         (6, "[1, 2]"),
         (7, "{" + full.replace('"region_encoded": 1', '"region_encoded": true') + "}"),
+        (8, "{" + full.replace('"', "'") + "}"),
+        (9, "{" + full + "} and more"),
+        (10, "{" + full + "}, {" + full + "}"),
+        (11, "{" + full.replace('"age": 1', '"age": "12\\n"') + "}"),
+        (12, "{" + full + ', "age": 50}'),
+        (13, None),
     ]
     df = spark.createDataFrame(bodies, "request_id long, body string")
     got = {r["request_id"]: r for r in decode_requests(df, keep=("request_id",)).collect()}
@@ -33,6 +39,7 @@ def test_odd_bodies(spark):
     assert got[2]["valid"] and got[2]["age"] == 39.5
     assert not got[3]["valid"] and got[3]["reject_reason"] == "age,witnesses"
     assert got[3]["age"] is None and got[3]["claim_amount"] is None
-    for i in (4, 5, 6):
+    assert got[11]["reject_reason"] == "age" and got[12]["age"] == 50
+    for i in (4, 5, 6, 8, 9, 10, 13):
         assert got[i]["reject_reason"] == "invalid_json" and not got[i]["valid"]
     assert got[7]["reject_reason"] == "region_encoded"
