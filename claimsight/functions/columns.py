@@ -90,36 +90,6 @@ def even_uniform(key: Column | str, tag: str, seed: int = 42) -> Column:
     return F.least(F.greatest(moved - F.floor(moved), F.lit(2.0 ** -53)), F.lit(1 - 2.0 ** -53))
 
 
-#: Acklam's rational approximation of the inverse normal distribution function (relative error 1.2e-9):
-#: numerator and denominator for the middle, then for the tails beyond ``NORMAL_TAIL``.
-NORMAL_MIDDLE = ([-3.969683028665376e+01, 2.209460984245205e+02, -2.759285104469687e+02,
-                  1.383577518672690e+02, -3.066479806614716e+01, 2.506628277459239e+00],
-                 [-5.447609879822406e+01, 1.615858368580409e+02, -1.556989798598866e+02,
-                  6.680131188771972e+01, -1.328068155288572e+01, 1.0])
-NORMAL_TAILS = ([-7.784894002430293e-03, -3.223964580411365e-01, -2.400758277161838e+00,
-                 -2.549732539343734e+00, 4.374664141464968e+00, 2.938163982698783e+00],
-                [7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e+00,
-                 3.754408661907416e+00, 1.0])
-NORMAL_TAIL = 0.02425
-
-
-def _polynomial(x: Column, factors: list[float]) -> Column:
-    total = F.lit(factors[0])
-    for factor in factors[1:]:
-        total = total * x + F.lit(factor)
-    return total
-
-
-def inverse_normal(u: Column) -> Column:
-    """The value below which a standard normal draw lies with probability ``u``."""
-    middle = u - F.lit(0.5)
-    square = middle * middle
-    far = F.sqrt(F.lit(-2.0) * F.log(F.least(u, F.lit(1.0) - u)))
-    tail = _polynomial(far, NORMAL_TAILS[0]) / _polynomial(far, NORMAL_TAILS[1])
-    return (F.when(u < NORMAL_TAIL, tail).when(u > 1 - NORMAL_TAIL, -tail)
-            .otherwise(middle * _polynomial(square, NORMAL_MIDDLE[0]) / _polynomial(square, NORMAL_MIDDLE[1])))
-
-
 def standard_normal(key: Column | str, tag: str, seed: int = 42) -> Column:
     """N(0, 1) draw by Box-Muller over two keyed uniforms."""
     u1 = keyed_uniform(key, tag + ":n1", seed)
@@ -127,6 +97,15 @@ def standard_normal(key: Column | str, tag: str, seed: int = 42) -> Column:
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
 
 
+def paired_normal(key: Column | str, tag: str, seed: int = 42) -> Column:
+    """N(0, 1) draws of which each even key's is the negative of the next key's.
+
+    The mean over many keys is that of the distribution, whatever the seed.
+    """
+    sign = F.when(_col(key) % 2 == 0, 1.0).otherwise(-1.0)
+    return sign * standard_normal(F.floor(_col(key) / 2), tag, seed)
+
+
 def poisson(key: Column | str, tag: str, lam: float, seed: int = 42, draw=keyed_uniform) -> Column:
     """Poisson(lam) draw by inverse CDF: the number of CDF steps below the uniform."""
     u = draw(key, tag, seed)

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimsight.session import checkpointed
+
 
 def unit_bucket(c: Column, buckets: int) -> Column:
     """Bucket of a value in [0, 1] (values outside are clamped to the ends)."""
@@ -72,3 +74,51 @@ def exact_auc(scored: DataFrame, by: list[str], score: str, label: str,
     ).select(*by, "positives", "negatives",
              F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                     F.col("_credit") / (F.col("positives") * F.col("negatives"))).alias("roc_auc"))
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, shares: dict[str, float],
+                    buckets: int = 64) -> DataFrame:
+    """Exact quantiles per group, interpolated linearly between closest ranks.
+
+    One row per group with a column for each name in ``shares``; null values are
+    left out. A sketch cuts each group into buckets of about equal size, their
+    counts tell which ones hold the wanted ranks, and only those are ordered, so
+    no task holds a group's values.
+    """
+    def same(a: str, b: str) -> Column:
+        found = F.lit(True)
+        for key in keys:
+            found = found & F.col(f"{a}.{key}").eqNullSafe(F.col(f"{b}.{key}"))
+        return found
+
+    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).cast("double").alias("_v")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    cuts = F.percentile_approx("_v", [k / buckets for k in range(1, buckets)], F.lit(100 * buckets)).alias("_cuts")
+    if keys:
+        cut = counted.alias("a").join(checkpointed(counted.groupBy(*keys).agg(cuts)).alias("b"), same("a", "b")).select("a.*", "_cuts")
+    else:
+        cut = counted.withColumn("_cuts", checkpointed(counted.agg(cuts)).scalar())
+    placed = cut.select(
+        *keys, "_v", "_n", F.size(F.filter("_cuts", lambda cut: cut < F.col("_v"))).alias("_bucket"))
+    group = Window.partitionBy(*keys)
+    sums = placed.groupBy(*keys, "_bucket").agg(F.sum("_n").alias("_in")).select(
+        "*", F.sum("_in").over(group.orderBy("_bucket")).alias("_upto"), F.sum("_in").over(group).alias("_all"))
+    wanted = F.explode(F.array(*[F.struct(F.lit(name).alias("name"), (F.lit(float(q)) * (F.col("_all") - 1)).alias("at"))
+                                 for name, q in shares.items()]))
+    ranks = sums.select("*", wanted.alias("_w")).select(
+        "*", F.explode(F.array_distinct(F.array(F.floor("_w.at"), F.ceil("_w.at")))).alias("_rank"))
+    ranks = ranks.where((F.col("_rank") < F.col("_upto")) & (F.col("_rank") >= F.col("_upto") - F.col("_in")))
+    ranks = checkpointed(ranks)  # a few rows per group
+    hit = ranks.select(*keys, "_bucket").distinct()
+    inside = placed.alias("a").join(hit.alias("b"), same("a", "b") & (F.col("a._bucket") == F.col("b._bucket")),
+                                    "left_semi")
+    ordered = inside.withColumn("_to", F.sum("_n").over(Window.partitionBy(*keys, "_bucket").orderBy("_v")))
+    local = F.col("b._rank") - (F.col("b._upto") - F.col("b._in"))
+    found = ordered.alias("a").join(
+        ranks.alias("b"), same("a", "b") & (F.col("a._bucket") == F.col("b._bucket"))
+        & (local < F.col("a._to")) & (local >= F.col("a._to") - F.col("a._n")))
+    # The value at the lower rank counts by its nearness to the position, and so does the upper one.
+    part = F.col("_v") * (F.lit(1.0) - F.abs(F.col("_w.at") - F.col("_rank")))
+    found = found.select(*[F.col(f"a.{key}").alias(key) for key in keys], F.col("_w.name").alias("_name"), part.alias("_part"))
+    return found.groupBy(*keys).agg(*[F.sum(F.when(F.col("_name") == name, F.col("_part"))).alias(name)
+                                      for name in shares])

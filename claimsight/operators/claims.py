@@ -20,6 +20,8 @@ from claimsight.functions.columns import (
     positive_amount,
     strict_date,
 )
+from claimsight.functions.ranking import exact_quantiles
+from claimsight.session import checkpointed
 
 RAW_COLUMNS = ["claim_id", "customer_id", "policy_id", "claim_date", "claim_amount",
                "insurance_type", "region", "status", "extract_date", "updated_at",
@@ -317,3 +319,49 @@ def stale_versions(raw: DataFrame) -> DataFrame:
     return flagged.groupBy("extract_date").agg(
         F.sum("n").alias("versions"),
         F.sum(F.when(F.col("stale"), F.col("n")).otherwise(0)).cast("long").alias("stale_versions"))
+
+
+def extract_freshness(raw: DataFrame) -> DataFrame:
+    """Per extract: hours from update to delivery, and days from loss to the first delivery of a claim.
+
+    Delivery is the extract day at 00:00 UTC; exact repeats count once. Days from
+    loss cover claims that no earlier extract held, with a readable claim date.
+    """
+    rows = raw.distinct()
+    first = rows.where("claim_id is not null").groupBy("claim_id").agg(F.min("extract_date").alias("first_extract"))
+    delivered = F.unix_date("extract_date") * F.lit(86_400_000_000)
+    timed = checkpointed(rows.join(first, "claim_id", "left").select(
+        "extract_date", ((delivered - F.unix_micros("updated_at")) / 3.6e9).alias("hours"),
+        F.when(F.col("extract_date") == F.col("first_extract"),
+               F.date_diff("extract_date", strict_date("claim_date"))).alias("days")))
+    totals = timed.groupBy("extract_date").agg(
+        F.count("*").alias("rows"), F.max("hours").alias("update_hours_max"),
+        F.count("days").alias("new_rows"), F.max("days").alias("loss_days_max"))
+    hours = exact_quantiles(timed, ["extract_date"], "hours", {"update_hours_p50": 0.5, "update_hours_p95": 0.95})
+    days = exact_quantiles(timed, ["extract_date"], "days", {"loss_days_p50": 0.5, "loss_days_p95": 0.95})
+    return totals.join(hours, "extract_date", "left").join(days, "extract_date", "left").select(
+        "extract_date", "rows", "update_hours_p50", "update_hours_p95", "update_hours_max",
+        "new_rows", "loss_days_p50", "loss_days_p95", "loss_days_max")
+
+
+def status_transitions(raw: DataFrame) -> DataFrame:
+    """Moves of claims from one status to the next, with how long they took.
+
+    A claim's versions in order of update form stays of equal status; a move lasts
+    from the start of a stay to the start of the next.
+    """
+    versions = (raw.where("claim_id is not null and status is not null")
+                .select("claim_id", "updated_at", "extract_date", "status").distinct())
+    order = Window.partitionBy("claim_id").orderBy("updated_at", "extract_date", "status")
+    starts = versions.withColumn("before", F.lag("status").over(order)).where("before is null or before <> status")
+    moves = checkpointed(starts.select(
+        "claim_id", F.col("status").alias("from_status"), F.lead("status").over(order).alias("to_status"),
+        ((F.unix_micros(F.lead("updated_at").over(order)) - F.unix_micros("updated_at")) / 8.64e10).alias("days")
+    ).where("to_status is not null"))
+    pair = ["from_status", "to_status"]
+    # Counted per claim first, so that the distinct claims need no set.
+    totals = (moves.groupBy(*pair, "claim_id").agg(F.count("*").alias("n"), F.sum("days").alias("days"))
+              .groupBy(*pair).agg(F.sum("n").alias("moves"), F.count("*").alias("claims"),
+                                  (F.sum("days") / F.sum("n")).alias("avg_days")))
+    return totals.join(exact_quantiles(moves, pair, "days", {"p50_days": 0.5}), pair).select(
+        *pair, "moves", "claims", "avg_days", "p50_days")

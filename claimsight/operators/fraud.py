@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimsight.functions.columns import keyed_uniform
-from claimsight.functions.ranking import rank_in_groups
+from claimsight.functions.ranking import exact_quantiles, rank_in_groups
 
 LABEL = "fraud_reported"
 NUMERIC_FEATURES = ["age", "claim_amount", "policy_annual_premium", "months_as_customer",
@@ -150,12 +150,13 @@ def label_by_threshold(df: DataFrame, score: str, q: float = 0.85, exact: bool =
                        accuracy: int = 10000, out: str = "risk_label") -> DataFrame:
     """1 where ``score`` is at or above its q-quantile, else 0.
 
-    Exact: linear interpolation between closest ranks (``percentile``).
+    Exact: linear interpolation between closest ranks (``exact_quantiles``).
     Approximate: ``percentile_approx`` with rank error at most n / accuracy,
     a fixed-size sketch for tables too large for an exact percentile.
     """
-    agg = F.percentile(score, q) if exact else F.percentile_approx(score, q, accuracy)
-    threshold = df.agg(agg.alias("t")).first()["t"]
+    found = (exact_quantiles(df, [], score, {"t": q}) if exact
+             else df.agg(F.percentile_approx(score, q, accuracy).alias("t"))).first()
+    threshold = found["t"] if found else None
     if threshold is None:
         return df.withColumn(out, F.lit(None).cast("int"))
     return df.withColumn(out, F.when(F.col(score) >= F.lit(float(threshold)), 1)

@@ -14,13 +14,14 @@ from claimsight.functions.columns import (
     CLAIM_STATUSES,
     INSURANCE_TYPES,
     even_uniform,
-    inverse_normal,
     keyed_uniform,
+    paired_normal,
     poisson,
     uniform_choice,
     uniform_int,
 )
 from claimsight.operators.fraud import label_by_threshold, risk_score
+from claimsight.session import checkpointed
 
 # Regions of the generated claims.
 CLAIM_REGIONS = ["Northgate", "Southmere", "Eastvale", "Westbrook", "Lakeshore", "Île Verte"]
@@ -70,7 +71,7 @@ def generate_fraud_features(spark: SparkSession, n: int, seed: int = 42,
     rid = F.col("rid")
 
     def normal(tag, mean, sd):
-        return F.lit(mean) + F.lit(sd) * inverse_normal(even_uniform(rid, tag, seed))
+        return F.lit(mean) + F.lit(sd) * paired_normal(rid, tag, seed)
 
     injury = F.round(F.greatest(F.lit(0.0), normal("injury", 5000.0, 10000.0)), 2)
     vehicle = F.round(F.greatest(F.lit(0.0), normal("vehicle", 15000.0, 20000.0)), 2)
@@ -94,7 +95,8 @@ def generate_fraud_dataset(spark: SparkSession, n: int, seed: int = 42, fraud_ra
                            exact: bool = True) -> DataFrame:
     """Labelled fraud table: fraud when the noisy risk score is at or above its
     (1 - fraud_rate) quantile, linearly interpolated."""
-    feats = generate_fraud_features(spark, n, seed).withColumn(
+    # Drawn once: the threshold and the labels read the same rows.
+    feats = checkpointed(generate_fraud_features(spark, n, seed)).withColumn(
         "_risk", risk_score(F.col("_noise")))
     labelled = label_by_threshold(feats, "_risk", 1.0 - fraud_rate, exact=exact,
                                   out="fraud_reported")

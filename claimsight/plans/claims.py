@@ -242,3 +242,41 @@ WITH r AS (SELECT extract_date, updated_at,
 SELECT extract_date, count(*) AS versions,
        count(*) FILTER (WHERE updated_at < seen) AS stale_versions
 FROM r GROUP BY 1"""
+
+
+def claims_extract_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late each extract delivered its claims."""
+    return ops.extract_freshness(load(spark, tables_dir, "claim_extracts"))
+
+
+CLAIMS_EXTRACT_FRESHNESS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM claim_extracts),
+t AS (
+  SELECT extract_date, date_diff('microsecond', CAST(updated_at AS TIMESTAMP), CAST(extract_date AS TIMESTAMP)) / 3.6e9 AS hours,
+         CASE WHEN claim_id IS NOT NULL AND extract_date = min(extract_date) OVER (PARTITION BY claim_id)
+                   AND regexp_full_match(claim_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN date_diff('day', CAST(try_strptime(claim_date, '%Y-%m-%d') AS DATE), extract_date) END AS days
+  FROM r)
+SELECT extract_date, count(*) AS rows, quantile_cont(hours, 0.5) AS update_hours_p50,
+       quantile_cont(hours, 0.95) AS update_hours_p95, max(hours) AS update_hours_max, count(days) AS new_rows,
+       quantile_cont(CAST(days AS DOUBLE), 0.5) AS loss_days_p50,
+       quantile_cont(CAST(days AS DOUBLE), 0.95) AS loss_days_p95, CAST(max(days) AS INTEGER) AS loss_days_max
+FROM t GROUP BY extract_date"""
+
+
+def claims_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How claims move from status to status, and how long each move takes."""
+    return ops.status_transitions(load(spark, tables_dir, "claim_extracts"))
+
+
+CLAIMS_STATUS_TRANSITIONS_SQL = """
+WITH v AS (SELECT DISTINCT claim_id, updated_at, extract_date, status FROM claim_extracts
+           WHERE claim_id IS NOT NULL AND status IS NOT NULL),
+s AS (SELECT *, lag(status) OVER w AS before FROM v WINDOW w AS (PARTITION BY claim_id ORDER BY updated_at, extract_date, status)),
+m AS (SELECT claim_id, status AS from_status, lead(status) OVER w AS to_status,
+             date_diff('microsecond', updated_at, lead(updated_at) OVER w) / 8.64e10 AS days
+      FROM s WHERE before IS NULL OR before <> status
+      WINDOW w AS (PARTITION BY claim_id ORDER BY updated_at, extract_date, status))
+SELECT from_status, to_status, count(*) AS moves, count(DISTINCT claim_id) AS claims,
+       avg(days) AS avg_days, quantile_cont(days, 0.5) AS p50_days
+FROM m WHERE to_status IS NOT NULL GROUP BY 1, 2"""

@@ -12,7 +12,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -81,6 +82,22 @@ def stable_key(*parts: str) -> str:
     return hashlib.sha1("\x1f".join(parts).encode("utf-8")).hexdigest()[:12]
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The frame, computed once and kept in the session's shared checkpoint folder."""
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint()
+
+
+def content_key(df: DataFrame) -> str:
+    """Digest of a table's rows in any order; it changes when a row does."""
+    code = F.xxhash64(*df.columns)
+    return "-".join(str(value) for value in df.agg(
+        F.count("*"), F.sum(F.pmod(code, F.lit(1 << 31))), F.sum(F.shiftrightunsigned(code, 33))).first())
+
+
 def state_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """Folder for a job's durable state, the same on every run over the same inputs.
 

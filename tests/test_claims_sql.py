@@ -22,6 +22,8 @@ CASES = [
     (P.claims_state_by_day, P.CLAIMS_STATE_BY_DAY_SQL),
     (P.approx_distinct_customers_by_region, P.APPROX_DISTINCT_CUSTOMERS_BY_REGION_SQL),
     (P.stale_claim_versions, P.STALE_CLAIM_VERSIONS_SQL),
+    (P.claims_extract_freshness, P.CLAIMS_EXTRACT_FRESHNESS_SQL),
+    (P.claims_status_transitions, P.CLAIMS_STATUS_TRANSITIONS_SQL),
 ]
 
 

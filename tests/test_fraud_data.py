@@ -58,16 +58,6 @@ def test_approx_labels_within_band(spark, data_root):
     assert abs(sum(approx.values()) / n - 0.15) <= 0.001 + 0.01
 
 
-def test_inverse_normal(spark):
-    from statistics import NormalDist
-
-    from pyspark.sql import functions as F
-
-    from claimsight.functions.columns import inverse_normal
-    rows = spark.range(1, 1000).select((F.col("id") / 1000).alias("u")).select("u", inverse_normal(F.col("u")).alias("x"))
-    assert all(abs(NormalDist().inv_cdf(r.u) - r.x) < 1e-7 for r in rows.collect())
-
-
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_generated_fraud_table(spark, data_root, scale):
     rows = P.fraud_dataset_generation(spark, f"{data_root}/{scale}").collect()

@@ -26,3 +26,35 @@ def test_partitioning_does_not_change_results(spark, data_root, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert_same_rows(got, want)
+
+
+def test_model_store_follows_the_training_rows(spark, data_root):
+    from claimsight.session import content_key
+    rows = spark.read.parquet(f"{data_root}/sf0.001/fraud_training.parquet")
+    assert content_key(rows) == content_key(rows.repartition(7))
+    assert content_key(rows) != content_key(rows.withColumn("age", rows["age"] + 1))
+
+
+def test_last_extract_without_claims_still_counts(spark):
+    from claimsight.operators.claims import state_by_day
+    from claimsight.sources.tables import CLAIM_EXTRACTS
+    # Extract rows made up for the test; the last day delivers only a row without a claim id.
+    import datetime as dt
+    days = [dt.date(2024, 7, 1), dt.date(2024, 7, 3)]
+    rows = [{"claim_id": id, "status": "Pending", "extract_date": day, "updated_at": dt.datetime(2024, 7, 1)}
+            for id, day in ((1, days[0]), (None, days[1]))]
+    raw = spark.createDataFrame([[r.get(f.name) for f in CLAIM_EXTRACTS.fields] for r in rows], CLAIM_EXTRACTS)
+    assert sorted((r.as_of, r.claims) for r in state_by_day(raw).collect()) == [(day, 1) for day in days]
+
+
+def test_requests_without_a_loaded_model(spark):
+    from claimsight.sources.requests import REQUEST_FIELDS
+    from claimsight.streaming.scoring_stream import score_requests
+    # Requests made up for the test.
+    body = "{" + ", ".join(f'"{name}": 1' for name in REQUEST_FIELDS) + "}"
+    frame = spark.createDataFrame([(1, body, "/predict"), (2, "{", "/predict-int8")],
+                                  "request_id long, body string, endpoint string").selectExpr(
+        "*", "timestamp '2024-12-01' AS received_at")
+    got = {r.request_id: (r.status, r.error_type, r.prediction)
+           for r in score_requests(frame, {"fp32": None, "int8": None}).collect()}
+    assert got == {1: ("error", "model_not_loaded", None), 2: ("error", "validation_error", None)}
