@@ -6,16 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsight.session import checkpoint_root, scratch_dir
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """The frame, computed once and kept in the session's shared checkpoint folder."""
-    spark = df.sparkSession
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint()
+from claimsight.session import checkpointed, scratch_dir
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
