@@ -10,7 +10,7 @@ everything else:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsight.functions.columns import (
@@ -75,7 +75,19 @@ def transform_claims(raw: DataFrame) -> DataFrame:
     return keep_positive(raw).select(*transformed_columns())
 
 
-def current_state(raw: DataFrame) -> DataFrame:
+def version(columns: list[str]) -> Column:
+    """A claim version as a struct whose maximum is the newest version.
+
+    It ends at the last of ``columns`` in the version order. Structs compare field by
+    field, so leaving out the fields behind changes no value of those kept, and the scan
+    and shuffle never see them.
+    """
+    last = max([VERSION_ORDER.index("extract_date")]
+               + [VERSION_ORDER.index(c) for c in columns if c != "claim_id"])
+    return F.struct(*VERSION_ORDER[:last + 1])
+
+
+def current_state(raw: DataFrame, columns: list[str] = RAW_COLUMNS) -> DataFrame:
     """One row per non-null claim_id: its version with the greatest updated_at,
     then the later extract_date.
 
@@ -84,11 +96,11 @@ def current_state(raw: DataFrame) -> DataFrame:
     (partial on the map side, then final per claim) taking the maximum of a
     struct ordered by (updated_at, extract_date, the remaining columns), so
     exact repeats collapse and any remaining tie is broken deterministically.
+    Name the ``columns`` that are needed, claim_id among them, to read less.
     """
     latest = (raw.where(F.col("claim_id").isNotNull())
-              .groupBy("claim_id")
-              .agg(F.max(F.struct(*VERSION_ORDER)).alias("v")))
-    return latest.select("claim_id", *[F.col("v." + c).alias(c) for c in RAW_COLUMNS[1:]])
+              .groupBy("claim_id").agg(F.max(version(columns)).alias("v")))
+    return latest.select(*[F.col(c if c == "claim_id" else f"v.{c}").alias(c) for c in columns])
 
 
 def region_totals(transformed: DataFrame) -> DataFrame:
@@ -273,7 +285,7 @@ def state_by_day(raw: DataFrame) -> DataFrame:
     """
     versions = (raw.where(F.col("claim_id").isNotNull())
                 .groupBy("claim_id", "extract_date")
-                .agg(F.max(F.struct(*VERSION_ORDER)).alias("best")))
+                .agg(F.max(version(["status"])).alias("best")))
     w = Window.partitionBy("claim_id").orderBy("extract_date")
     spans = versions.select(
         "claim_id", "extract_date",

@@ -127,7 +127,8 @@ GROUP BY ROLLUP (region, insurance_type)"""
 
 def customer_claim_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's five newest current claims."""
-    return ops.customer_claim_history(ops.current_state(_raw(spark, tables_dir)), 5)
+    columns = ["claim_id", "customer_id", "claim_date", "claim_amount", "status"]
+    return ops.customer_claim_history(ops.current_state(_raw(spark, tables_dir), columns), 5)
 
 
 CUSTOMER_CLAIM_HISTORY_SQL = f"""
@@ -142,7 +143,8 @@ WHERE rank <= 5"""
 
 def claim_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule-based risk score of every current claim."""
-    return ops.claim_risk_scores(ops.current_state(_raw(spark, tables_dir)))
+    columns = ["claim_id", "customer_id", "claim_date", "claim_amount"]
+    return ops.claim_risk_scores(ops.current_state(_raw(spark, tables_dir), columns))
 
 
 CLAIM_RISK_SCORES_SQL = f"""
@@ -166,7 +168,8 @@ FROM scored"""
 
 def customer_claim_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: current claims, valid total, open claims, home region, gender."""
-    return ops.customer_claim_summary(ops.current_state(_raw(spark, tables_dir)),
+    columns = ["claim_id", "customer_id", "claim_amount", "status"]
+    return ops.customer_claim_summary(ops.current_state(_raw(spark, tables_dir), columns),
                                       load(spark, tables_dir, "policyholders"))
 
 
