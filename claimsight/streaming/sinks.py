@@ -11,7 +11,8 @@ Three sink shapes cover the jobs:
 - **snapshot**: each micro-batch writes its full result (complete-mode
   aggregates, merged tables) to ``batch_id=N``; readers take the newest batch.
 - **upsert log**: update-mode aggregates write the keys a batch changed to
-  ``batch_id=N``; readers keep, per key, the row from the newest batch.
+  ``batch_id=N``; readers keep, per key, the row from the newest batch. Every tenth
+  batch holds all keys, so readers never go further back than that.
 
 Writing a batch replaces its own folder, so replaying a batch after a crash
 gives the same files.
@@ -20,10 +21,17 @@ gives the same files.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimsight.session import checkpointed
+
+# Every how many batches an upsert log writes all of its keys.
+FULL_BATCH_EVERY = 10
+
 
 def _fs(spark: SparkSession, path: str):
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -86,12 +94,32 @@ def read_latest_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{path}/batch_id={ids[-1]}")
 
 
-def read_upsert_log(spark: SparkSession, path: str, schema, keys: list[str]) -> DataFrame:
-    """Per key, the row written by the newest batch that changed it."""
-    ids = batch_ids(spark, path)
+def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows of all committed batches."""
+    paths = [f"{path}/batch_id={i}" for i in batch_ids(spark, path)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def write_upserts(df: DataFrame, path: str, batch_id: int, keys: list[str]) -> None:
+    """Write the keys a batch changed or, in every tenth batch, all keys."""
+    if batch_id and batch_id % FULL_BATCH_EVERY == 0:
+        earlier = read_upsert_log(df.sparkSession, path, df.schema, keys, before=batch_id)
+        df = checkpointed(df)
+        unchanged = earlier.alias("old").join(
+            df.select(*keys).alias("new"),
+            reduce(and_, [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]), "left_anti")
+        df = df.unionByName(unchanged)
+    write_batch(df, path, batch_id)
+
+
+def read_upsert_log(spark: SparkSession, path: str, schema, keys: list[str],
+                    before: int | None = None) -> DataFrame:
+    """Per key, the row written by the newest batch (``before`` a given one) that changed it."""
+    ids = [i for i in batch_ids(spark, path) if before is None or i < before]
     if not ids:
         return spark.createDataFrame([], schema)
-    paths = [f"{path}/batch_id={i}" for i in ids]
+    full = max([i for i in ids if i % FULL_BATCH_EVERY == 0], default=0)
+    paths = [f"{path}/batch_id={i}" for i in ids if i >= full]
     rows = spark.read.schema(schema).parquet(*paths).withColumn(
         "_batch", F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=([0-9]+)", 1)
         .cast("long"))

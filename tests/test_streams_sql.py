@@ -54,3 +54,14 @@ def test_extracts_arriving_in_two_drops(spark, data_root, tmp_path):
     current = S.claims_current_state(spark, tables).collect()
     assert_same_rows(quality, duck(f"{data_root}/odd", S.CLAIMS_DAILY_QUALITY_SQL))
     assert_same_rows(current, duck(f"{data_root}/odd", S.CLAIMS_CURRENT_STATE_SQL))
+
+
+def test_upsert_log_keeps_the_newest_row_per_key(spark, tmp_path):
+    from claimsight.streaming.sinks import FULL_BATCH_EVERY, read_upsert_log, write_upserts
+    path, newest = str(tmp_path / "log"), {}
+    for batch_id in range(FULL_BATCH_EVERY + 2):
+        changed = {None if batch_id % 4 == 0 else f"key{batch_id % 4}": batch_id, f"only{batch_id}": batch_id}
+        newest |= changed
+        frame = spark.createDataFrame(list(changed.items()), "name string, n int")
+        write_upserts(frame, path, batch_id, ["name"])
+        assert dict(map(tuple, read_upsert_log(spark, path, frame.schema, ["name"]).collect())) == newest
