@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from claimsight.session import checkpointed
 
+#: Buckets of [0, 1]: fine enough that even a trillion rows leave about a million in each,
+#: and that crowded scores fall apart. One task adds up at most this many totals of a group.
+BUCKETS = 1 << 20
+
 
 def unit_bucket(c: Column, buckets: int) -> Column:
     """Bucket of a value in [0, 1] (values outside are clamped to the ends)."""
@@ -22,7 +26,7 @@ def unit_bucket(c: Column, buckets: int) -> Column:
 
 
 def rank_in_groups(df: DataFrame, groups: list[str], order: str, tie: str,
-                   buckets: int = 1024, rank_col: str = "rank",
+                   buckets: int = BUCKETS, rank_col: str = "rank",
                    size_col: str | None = None) -> DataFrame:
     """Adds the 1-based position of each row within ``groups`` by ``order``
     (a value in [0, 1], e.g. a keyed uniform draw), ties by ``tie``.
@@ -45,7 +49,7 @@ def rank_in_groups(df: DataFrame, groups: list[str], order: str, tie: str,
 
 
 def exact_auc(scored: DataFrame, by: list[str], score: str, label: str,
-              buckets: int = 1024) -> DataFrame:
+              buckets: int = BUCKETS) -> DataFrame:
     """Exact area under the ROC curve per group, tied scores counting one half.
 
     AUC = sum over positives of (negatives scored lower + half the negatives
