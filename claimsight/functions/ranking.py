@@ -26,21 +26,18 @@ def unit_bucket(c: Column, buckets: int) -> Column:
 
 
 def rank_in_groups(df: DataFrame, groups: list[str], order: str, tie: str,
-                   buckets: int = BUCKETS, rank_col: str = "rank",
-                   size_col: str | None = None) -> DataFrame:
+                   buckets: int = BUCKETS, rank_col: str = "rank") -> DataFrame:
     """Adds the 1-based position of each row within ``groups`` by ``order``
     (a value in [0, 1], e.g. a keyed uniform draw), ties by ``tie``.
 
-    With ``size_col``, also adds the group's row count, summed from the
-    bucket totals. ``tie`` should be a unique key: rows with equal keys draw
+    ``tie`` should be a unique key: rows with equal keys draw
     equal values and therefore share one bucket."""
     b = "_bucket"
     with_b = df.withColumn(b, unit_bucket(F.col(order), buckets))
     sizes = with_b.groupBy(*groups, b).agg(F.count(F.lit(1)).alias("_size"))
-    extra = [F.sum("_size").over(Window.partitionBy(*groups)).alias(size_col)] if size_col else []
     offsets = sizes.select(*groups, b, (F.sum("_size").over(
         Window.partitionBy(*groups).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"), *extra)
+        .alias("_offset"))
     inner = Window.partitionBy(*groups, b).orderBy(F.col(order), F.col(tie))
     return (with_b.join(offsets, [*groups, b])
             .withColumn(rank_col, (F.coalesce(F.col("_offset"), F.lit(0))

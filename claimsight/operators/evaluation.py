@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsight.functions.columns import keyed_uniform, safe_ratio
-from claimsight.functions.ranking import exact_auc, rank_in_groups
+from claimsight.functions.ranking import exact_auc, unit_bucket
 
 STAGES = [("5%", 0.05), ("25%", 0.25), ("50%", 0.5), ("100%", 1.0)]
+SAMPLE_BUCKETS = 1 << 16
 
 
 def confusion_counts(scored: DataFrame, by: list[str], actual: str = "actual",
@@ -118,24 +119,31 @@ def staged_gate(scored: DataFrame, key: str = "claim_id", stages=STAGES, floor:
     """Accuracy and F1 on independent random samples of growing size.
 
     Stage p samples max(1, floor(n x p)) rows without replacement: the rows
-    with the smallest keyed draws for that stage (ties by key), ranked with
-    bucketed prefix sums rather than one global sort. Status is ROLLBACK
-    when accuracy is below ``floor``; stages after the first ROLLBACK are
-    omitted.
+    with the smallest keyed draws for that stage, ties by key. Rows are counted
+    per stage and bucket of draws, and only those of the one bucket in which a
+    sample ends are looked at one by one. Status is ROLLBACK when accuracy is
+    below ``floor``; stages after the first ROLLBACK are omitted.
     """
-    rows = scored.select(key, actual, prediction)
-    staged = rows.select(key, actual, prediction, F.explode(F.array(*[
-        F.struct(F.lit(i).alias("stage_no"), F.lit(name).alias("stage"),
-                 F.lit(p).alias("traffic_pct")) for i, (name, p) in enumerate(stages)])).alias("s"))
-    staged = staged.select(key, actual, prediction, "s.*").withColumn(
-        "_u", keyed_uniform(F.concat_ws(":", F.col("stage"), F.col(key).cast("string")),
-                            "stage_sample", seed))
-    ranked = rank_in_groups(staged, ["stage_no"], "_u", key, rank_col="_rank", size_col="_n")
-    sized = ranked.withColumn(
-        "sample_size", F.greatest(F.lit(1), F.floor(F.col("_n") * F.col("traffic_pct"))).cast("long"))
-    sample = sized.where(F.col("_rank") <= F.col("sample_size"))
-    counts = confusion_counts(sample, ["stage_no", "stage", "traffic_pct", "sample_size"],
-                              actual, prediction)
+    by = ["stage_no", "stage", "traffic_pct"]
+    staged = scored.select(key, actual, prediction, F.inline(F.array(*[
+        F.struct(F.lit(i).alias("stage_no"), F.lit(name).alias("stage"), F.lit(p).alias("traffic_pct"))
+        for i, (name, p) in enumerate(stages)])))
+    draw = keyed_uniform(F.concat_ws(":", F.col("stage"), F.col(key).cast("string")), "stage_sample", seed)
+    staged = staged.withColumn("_u", draw).withColumn("_bucket", unit_bucket(F.col("_u"), SAMPLE_BUCKETS))
+    stage = Window.partitionBy("stage_no")
+    summed = (confusion_counts(staged, [*by, "_bucket"], actual, prediction)
+              .withColumn("_upto", F.sum("rows").over(stage.orderBy("_bucket")))
+              .withColumn("sample_size", F.greatest(F.lit(1), F.floor(
+                  F.sum("rows").over(stage) * F.col("traffic_pct"))).cast("long")))
+    cut = summed.where("_upto > sample_size and _upto - rows < sample_size").select(
+        "stage_no", "_bucket", "sample_size", (F.col("sample_size") - F.col("_upto") + F.col("rows")).alias("_left"))
+    last = (staged.join(F.broadcast(cut), ["stage_no", "_bucket"])  # one row per stage
+            .withColumn("_rank", F.row_number().over(stage.orderBy("_u", key))).where("_rank <= _left"))
+    by.append("sample_size")
+    cells = ["tp", "fp", "fn", "tn", "rows"]
+    counts = (summed.where("_upto <= sample_size").select(*by, *cells)
+              .unionByName(confusion_counts(last, by, actual, prediction))
+              .groupBy(*by).agg(*[F.sum(c).alias(c) for c in cells]))
     m = metric_columns()
     out = counts.select("stage_no", "stage", "traffic_pct", "sample_size",
                         m["accuracy"].alias("accuracy"), m["f1"].alias("f1"))
