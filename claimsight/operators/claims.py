@@ -27,10 +27,6 @@ RAW_COLUMNS = ["claim_id", "customer_id", "policy_id", "claim_date", "claim_amou
                "insurance_type", "region", "status", "extract_date", "updated_at",
                "source_file"]
 
-TRANSFORMED_COLUMNS = ["claim_id", "customer_id", "policy_id", "claim_date", "claim_amount",
-                       "insurance_type", "region", "status", "claim_year", "claim_month",
-                       "amount_category"]
-
 OPEN_STATUSES = ["Pending", "Under Review"]
 
 # Order of claim versions: newest update, then latest extract. Remaining ties
@@ -45,13 +41,6 @@ def keep_positive(df: DataFrame, amount: str = "claim_amount") -> DataFrame:
     return df.where(positive_amount(amount))
 
 
-def with_date_parts(df: DataFrame, col: str = "claim_date") -> DataFrame:
-    """Parses ``col`` strictly into a date and adds claim_year and claim_month."""
-    d = strict_date(col)
-    return (df.withColumn(col, d).withColumn("claim_year", F.year(col))
-            .withColumn("claim_month", F.month(col)))
-
-
 def conform(df: DataFrame, schema) -> DataFrame:
     """Selects, orders and casts columns to a target schema (absent columns are NULL)."""
     return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None))
@@ -110,12 +99,6 @@ def region_totals(transformed: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("claims"), F.sum("claim_amount").alias("total_amount")))
 
 
-def amount_by(df: DataFrame, key: str, amount: str = "claim_amount") -> DataFrame:
-    """Total amount per non-null value of ``key``, sorted by key."""
-    return (df.where(F.col(key).isNotNull()).groupBy(key)
-            .agg(F.sum(amount).alias(f"total_{amount}")).orderBy(key))
-
-
 def share_by(df: DataFrame, key: str) -> DataFrame:
     """Row count and share of all rows per value of ``key`` (NULL is one group).
 

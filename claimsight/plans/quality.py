@@ -39,9 +39,11 @@ def run_claims_etl(raw: DataFrame, table_path: str) -> DataFrame:
     """Validate, transform and load one extract; return the run figures.
 
     Rule failures are reported, never raised. The table is replaced in full,
-    so a rerun over the same extract gives the same table and figures.
+    so a rerun over the same extract gives the same table and figures. Columns
+    that the extract lacks count as null.
     """
     spark = raw.sparkSession
+    raw = claim_ops.conform(raw, CLAIM_EXTRACTS)
     figures = q.load_figures(raw).first()
     loaded = publish_table(claim_ops.transform_claims(raw), table_path, "claim_id").count()
     row = (figures["rows_extracted"], figures["rows_transformed"], loaded,

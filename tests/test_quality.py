@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from claimsight.plans import quality as Q
 from claimsight.session import state_dir
-from claimsight.sources.files import read_published
+from claimsight.sources.files import read_published, read_table
+from claimsight.sources.tables import load
 from tests.conftest import assert_same_rows, duck
 
 _DAY = ("CASE WHEN regexp_full_match(claim_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
@@ -69,7 +70,6 @@ def test_ingest_reruns_and_quarantine(spark, data_root):
 
 
 def test_corrected_extract_replaces_its_quarantined_rows(spark, data_root, tmp_path):
-    from claimsight.sources.tables import load
     rows = load(spark, f"{data_root}/sf0.001", "claim_extracts").limit(6).withColumn("extract_date", F.lit("2024-07-01").cast("date"))
     path = str(tmp_path / "ingest")
     Q.ingest_extracts(rows.withColumn("claim_date", F.lit("unknown")), path)
@@ -86,7 +86,20 @@ def test_earlier_frames_survive_a_new_load(spark, data_root):
 
 
 def test_no_declared_rules(spark, data_root):
-    from claimsight.sources.tables import load
     tables = f"{data_root}/sf0.001"
     none = load(spark, tables, "quality_rules").limit(0)
     assert Q.evaluate_rule_suites(none, load(spark, tables, "claim_extracts")).count() == 0
+
+
+def test_load_of_an_extract_without_a_column(spark, data_root, tmp_path):
+    raw = load(spark, f"{data_root}/odd", "claim_extracts")
+    run = Q.run_claims_etl(raw.drop("region"), str(tmp_path / "claims")).first()
+    assert run.rows_loaded == run.rows_transformed > 0
+    assert read_published(spark, str(tmp_path / "claims")).where("region is not null").count() == 0
+
+
+def test_missing_catalog_table_is_empty(spark):
+    frame = spark.range(3)
+    assert read_table(spark, "no_such_claims_table", frame.schema).count() == 0
+    frame.createOrReplaceTempView("some_claims_table")
+    assert read_table(spark, "some_claims_table", frame.schema).count() == 3
