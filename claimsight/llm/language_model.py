@@ -1,42 +1,43 @@
 """Scoring texts with a bigram language model in a log-frequency Bloom filter.
 
-Counts of words and word pairs are gathered from all training texts. The filter does not
+Counts of all words and word pairs are gathered from all training texts. The filter does not
 store them: an n-gram's count is rounded down to a level on a logarithmic scale, and the pairs
 (n-gram, 1), (n-gram, 2), ... up to that level are put into a Bloom filter. A lookup asks for
-one level after another until one is missing. The filter is sent to the workers.
+one level after another until one is missing.
 
-What is sent has a size bound that does not depend on the corpus: at most ``N / f`` n-grams
-can occur ``f`` times or more among N, so the smallest count that enters the filter is set to
-keep their number below ``FILTER_NGRAMS``. Rarer words share the rest of the probability.
+The filter grows with the texts, so no task holds all of it. It is cut into segments by the
+n-grams' hashes, each sized by what it holds. Texts are scored in groups: the distinct n-grams
+of a group go to their segments, and the answers come back to the group's texts.
 
-Next to the model's score, each text gets an exact unigram score with add-one smoothing.
-Counts of frequent words (fewer than ``EXACT_WORDS`` by the same argument) go to the workers,
-and the rest are joined in Spark, where no word is frequent enough to make a hot key.
+Next to the model's score, each text gets an exact unigram score with add-one smoothing, from
+the word counts that are kept beside each segment.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsight.llm.graph import stored
 from claimsight.llm.words import Words, chunks, mix
 
-FILTER_NGRAMS = 1 << 25
-EXACT_WORDS = 1 << 21
+#: Training text for each segment of the filter, and text that is counted or scored as one group.
+SEGMENT_BYTES, GROUP_BYTES = 8 << 20, 8 << 20
 #: Ratio of one level's count to the one below; bits and probes for each (n-gram, level).
 STEP, BITS, PROBES = 1.5, 12, 5
-SEGMENT_BITS = 1 << 20
 #: Share of the word pair's own frequency in a word's probability.
 PAIR_SHARE = 0.3
-#: Tokens that a task counts before it hands their sums on.
-COUNTED = 1 << 21
+#: Low bits by which a segment of the filter tells its n-grams apart, a whole number of bytes.
+KEY_BITS = 40
 
 _END = np.uint64(0x5D1F0A7C3B2E4896)
 
@@ -50,159 +51,241 @@ def _tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return tokens, mix(before * np.uint64(0xA0761D6478BD642F) + tokens), words.first + np.arange(len(words.first))
 
 
-def count_ngrams(docs: DataFrame, text: str) -> DataFrame:
-    """``(size, ngram, n)``: how often each word (size 1) and word pair (size 2) occurs."""
+def _packed(values: np.ndarray, bounds: np.ndarray, size: int = 0) -> pa.Array:
+    """The values between each two bounds as the bytes of one row, ``size`` low bytes of each (by default all)."""
+    size = size or values.itemsize
+    data = values.view(np.uint8).reshape(len(values), values.itemsize)[:, :size].tobytes()
+    offsets = pa.py_buffer((bounds * size).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
+
+
+def _unpacked(column: pa.Array | pa.ChunkedArray, kind: type = np.uint64) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
 
-        def sums() -> Iterator[pa.RecordBatch]:
-            for size, codes in enumerate(zip(*held), 1):
-                codes, counts = np.unique(np.concatenate(codes), return_counts=True)
-                yield pa.record_batch([pa.array(np.full(len(codes), size, np.int8)), pa.array(codes.view(np.int64)),
-                                       pa.array(counts.astype(np.int64))], ["size", "ngram", "n"])
-            held.clear()
+def _keys(column: pa.Array) -> np.ndarray:
+    packed = _unpacked(column, np.uint8).reshape(-1, KEY_BITS // 8)
+    keys = np.zeros((len(packed), 8), np.uint8)
+    keys[:, :KEY_BITS // 8] = packed
+    return keys.reshape(-1).view(np.uint64)
 
+
+def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each value of a sorted column with its rows, which may lie in several batches."""
+
+    def parts() -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            for part in chunks(texts):
-                held.append(_tokens(texts[part])[:2])
-                if sum(len(words) for words, _ in held) > COUNTED:
-                    yield from sums()
-        yield from sums()
-
-    return (docs.select(F.col(text).cast("binary").alias("text")).mapInArrow(run, "size byte, ngram long, n long")
-            .groupBy("size", "ngram").agg(F.sum("n").alias("n")))
-
-
-def _probes(ngrams: np.ndarray, level: int, segments: int) -> Iterator[np.ndarray]:
-    """Bit positions of (n-gram, level); all lie in the n-gram's own segment."""
-    base = (ngrams & np.uint64(segments - 1)) * np.uint64(SEGMENT_BITS)
-    code = mix(ngrams + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
-    step = (code >> np.uint64(32)) | np.uint64(1)
-    for k in range(PROBES):
-        yield base + ((code + np.uint64(k) * step) & np.uint64(SEGMENT_BITS - 1))
+            keys = batch[key].to_numpy()
+            bounds = [0, *(np.flatnonzero(np.diff(keys)) + 1), len(keys)]
+            for begin, end in zip(bounds, bounds[1:]):
+                if begin < end:
+                    yield int(keys[begin]), batch.slice(begin, end - begin)
+
+    for value, found in groupby(parts(), itemgetter(0)):
+        yield value, (part for _, part in found)
+
+
+def _segment(ngrams: np.ndarray, segments: int) -> np.ndarray:
+    """The segment of each n-gram; it does not fall as the code grows."""
+    return ((ngrams >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
+
+
+def _key(ngrams: np.ndarray) -> np.ndarray:
+    return ngrams & np.uint64((1 << KEY_BITS) - 1)
+
 
+def _located(ngrams: np.ndarray, segments: int) -> np.ndarray:
+    """Each n-gram's key with its segment in the bits above."""
+    return (_segment(ngrams, segments) << np.uint64(KEY_BITS)) | _key(ngrams)
 
-def _level(fewest: int) -> Column:
-    return (F.floor(F.log(F.col("n") / fewest) / float(np.log(STEP)) + 1e-9) + 1).cast("int")
 
+def _bounds(numbers: np.ndarray, segments: int) -> np.ndarray:
+    """Where each segment begins among sorted segment numbers, and the end."""
+    return np.searchsorted(numbers, np.arange(segments + 1, dtype=np.uint64))
 
-def _fill(segments: int):
-    """Task function: the bits of each segment, from n-grams sorted by segment."""
+
+def _group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number groups of consecutive texts of about ``GROUP_BYTES``."""
+    first, held = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        ends = held + np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False) + 1, dtype=np.int64)
+        held = int(ends[-1]) if len(ends) else held
+        yield pa.record_batch([pa.array(first + ends // GROUP_BYTES), *batch.columns], ["group", *batch.schema.names])
+
+
+def _grouped(rows: DataFrame) -> DataFrame:
+    """The rows ``(row, text)`` with their ``group``."""
+    return rows.mapInArrow(_group, f"group long, row {rows.schema['row'].dataType.simpleString()}, text binary")
+
+
+def count_ngrams(texts: DataFrame, segments: int) -> DataFrame:
+    """Codes of the distinct words and keys of the distinct pairs in each group, by segment, with their counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, bits = -1, np.zeros(SEGMENT_BITS, bool)
+        for group, parts in _runs(batches, "group"):
+            words, pairs = [], []
+            for part in parts:
+                texts = part["text"].to_pylist()
+                for some in chunks(texts):
+                    tokens, both, _ = _tokens(texts[some])
+                    words.append(tokens)
+                    pairs.append(_located(both, segments))
+            words, word_counts = np.unique(np.concatenate(words), return_counts=True)
+            pairs, pair_counts = np.unique(np.concatenate(pairs), return_counts=True)
+            at, pairs_at = _bounds(_segment(words, segments), segments), _bounds(pairs >> np.uint64(KEY_BITS), segments)
+            yield pa.record_batch(
+                [pa.array(np.arange(segments)), pa.array(np.full(segments, group)), _packed(words, at),
+                 _packed(word_counts, at), _packed(pairs, pairs_at, KEY_BITS // 8), _packed(pair_counts, pairs_at)],
+                ["segment", "group", "words", "word_counts", "pairs", "pair_counts"])
 
-        def segment() -> pa.RecordBatch:
-            return pa.record_batch([pa.array([current], pa.int64()), pa.array([np.packbits(bits, bitorder="little").tobytes()])],
-                                   ["segment", "bits"])
+    return texts.mapInArrow(run, "segment long, group long, words binary, word_counts binary, pairs binary, "
+                                 "pair_counts binary")
 
-        for batch in batches:
-            where, ngrams, levels = (batch[c].to_numpy() for c in ("segment", "ngram", "level"))
-            for number in np.unique(where):
-                if number != current:
-                    if current >= 0:
-                        yield segment()
-                    current = int(number)
-                    bits[:] = False
-                own, top = ngrams[where == number].view(np.uint64), levels[where == number]
-                for level in range(1, int(top.max()) + 1):
-                    for position in _probes(own[top >= level], level, segments):
-                        bits[position & np.uint64(SEGMENT_BITS - 1)] = True
-        if current >= 0:
-            yield segment()
 
-    return run
+def _probes(keys: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
+    """Positions of (n-gram, level) among the ``size`` bits of a segment."""
+    code = mix(keys + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
+    step = (code << np.uint64(32)) | np.uint64(1)
+    for k in range(PROBES):
+        yield (((code + np.uint64(k) * step) >> np.uint64(32)) * np.uint64(size)) >> np.uint64(32)
+
+
+def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bits and word counts of each segment, from counts sorted by segment."""
+    for segment, found in _runs(batches, "segment"):
+        parts, sums = list(found), []
+        for kind, unpack in (("word", _unpacked), ("pair", _keys)):
+            codes, at = np.unique(np.concatenate([unpack(part[kind + "s"]) for part in parts]), return_inverse=True)
+            counts = np.concatenate([_unpacked(part[kind + "_counts"], np.int64) for part in parts])
+            total = np.zeros(len(codes), np.int64)
+            np.add.at(total, at, counts)
+            sums.append((codes, total))
+        if not any(len(codes) for codes, _ in sums):
+            continue
+        keys, counts = (np.concatenate(both) for both in zip(*sums))
+        keys = _key(keys)
+        levels = np.floor(np.log(counts) / np.log(STEP) + 1e-9).astype(np.int64) + 1
+        bits = np.zeros(-(-int(levels.sum()) * BITS // 8) * 8, bool)
+        for level in range(1, int(levels.max()) + 1):
+            for position in _probes(keys[levels >= level], level, len(bits)):
+                bits[position] = True
+        words, counts = sums[0]
+        yield pa.record_batch([pa.array([segment]), pa.array([np.packbits(bits, bitorder="little").tobytes()]),
+                               pa.array([words.tobytes()], pa.binary()), pa.array([counts.tobytes()], pa.binary()),
+                               pa.array([int(counts.sum())]), pa.array([len(words)])],
+                              ["segment", "bits", "words", "counts", "n_tokens", "n_words"])
+
+
+def _levels(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """The highest level of each n-gram in a segment, 0 if it is missing."""
+    level, alive, step = np.zeros(len(keys), np.uint8), np.arange(len(keys) if len(bits) else 0), 1
+    while len(alive):
+        found = np.ones(len(alive), bool)
+        for position in _probes(keys[alive], step, 8 * len(bits)):
+            found &= ((bits[position >> np.uint64(3)] >> (position & np.uint64(7)).astype(np.uint8)) & 1) > 0
+        alive = alive[found]
+        level[alive] = step
+        step += 1
+    return level
+
+
+def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answers to the groups' n-grams; in each segment its bits and word counts come first."""
+    for _, parts in _runs(batches, "segment"):
+        bits, words, counts = np.zeros(0, np.uint8), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for part in parts:
+            own = part.filter(pc.is_null(part["group"]))
+            for row in own.to_pylist():
+                if row["bits"] is not None:
+                    bits = np.frombuffer(row["bits"], np.uint8)
+                else:
+                    words, counts = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["counts"], np.int64)
+            part = part.filter(pc.is_valid(part["group"]))
+            asked, keys = _unpacked(part["words"]), _keys(part["pairs"])
+            exact = np.zeros(len(asked), np.int64)
+            if len(words):
+                at = np.minimum(np.searchsorted(words, asked), len(words) - 1)
+                exact = np.where(words[at] == asked, counts[at], 0)
+            bounds, pair_bounds = (
+                np.concatenate(([0], np.cumsum(pc.binary_length(part[name]).to_numpy(zero_copy_only=False)))) // size
+                for name, size in (("words", 8), ("pairs", KEY_BITS // 8)))
+            yield pa.record_batch([part["segment"], part["group"], _packed(exact, bounds),
+                                   _packed(_levels(_key(asked), bits), bounds), _packed(_levels(keys, bits), pair_bounds)],
+                                  ["segment", "group", "counts", "word_levels", "pair_levels"])
+
+
+def _frequency(levels: np.ndarray) -> np.ndarray:
+    """The middle of each level, 0 for n-grams that are missing."""
+    return np.where(levels > 0, STEP ** (levels - 0.5), 0.0)
+
+
+def _answers(asked: DataFrame, *model: DataFrame) -> DataFrame:
+    """Levels and word counts of the n-grams that groups ask for, from tables with the segments' contents."""
+    rows = asked.select("segment", "group", "words", "pairs")
+    for table in model:
+        rows = rows.unionByName(table, allowMissingColumns=True)
+    return (rows.repartition("segment").sortWithinPartitions("segment", F.col("group").isNotNull())
+            .mapInArrow(_look_up, "segment long, group long, counts binary, word_levels binary, pair_levels binary"))
 
 
 @dataclass
 class LanguageModel:
-    """What a task needs to score texts."""
+    """The filter (``segment, bits``) and the size of the training texts."""
 
-    filter: Broadcast  # bytes of the Bloom filter
-    exact: Broadcast  # codes and counts of frequent words
+    filter: DataFrame
     segments: int
-    fewest: int  # the count at level 1
     tokens: int
     words: int
-    rest: float  # probability of each word that is too rare for the filter
 
     def frequency(self, ngrams: np.ndarray) -> np.ndarray:
-        """Counts of n-grams as the filter knows them: the middle of their level, 0 if missing."""
-        level, alive, bits = np.zeros(len(ngrams)), np.arange(len(ngrams)), self.filter.value
-        step = 1
-        while len(alive):
-            found = np.ones(len(alive), bool)
-            for position in _probes(ngrams[alive], step, self.segments):
-                found &= ((bits[position >> np.uint64(3)] >> (position & np.uint64(7)).astype(np.uint8)) & 1) > 0
-            alive = alive[found]
-            level[alive] = step
-            step += 1
-        return np.where(level > 0, self.fewest * STEP ** (level - 0.5), 0.0)
+        """Counts of a few n-grams as the filter knows them: the middle of their level, 0 if missing."""
+        keys, at = np.unique(_located(ngrams, self.segments), return_inverse=True)
+        packed = _packed(keys, _bounds(keys >> np.uint64(KEY_BITS), self.segments), KEY_BITS // 8)
+        asked = self.filter.sparkSession.createDataFrame(
+            [(k, 0, b"", row) for k, row in enumerate(packed.to_pylist())],
+            "segment long, group long, words binary, pairs binary")
+        found = _answers(asked, self.filter).select("segment", "pair_levels").toArrow().sort_by("segment")
+        return _frequency(_unpacked(found["pair_levels"], np.uint8))[at]
 
 
 def train(docs: DataFrame, text: str = "text") -> tuple[LanguageModel, DataFrame]:
-    """The model and the count ``n`` of each word ``ngram``, from all texts; null texts count as empty ones."""
-    spark = docs.sparkSession
-    counts = stored(count_ngrams(docs, text).where("size = 1 or n > 1"), "ngram-counts")
-    words = counts.where("size = 1")
-    tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    fewest = max(1, -(-2 * tokens // FILTER_NGRAMS))
-    entries = counts.where(F.col("n") >= fewest).select("ngram", _level(fewest).alias("level"))
-    levels = entries.agg(F.sum("level")).first()[0] or 0
-    segments = 1 << max(0, int(np.ceil(np.log2(max(1, levels * BITS / SEGMENT_BITS)))))
-    parts = (entries.withColumn("segment", F.col("ngram").bitwiseAND(F.lit(segments - 1).cast("long")))
-             .repartition("segment").sortWithinPartitions("segment")
-             .mapInArrow(_fill(segments), "segment long, bits binary"))
-    bits = np.zeros((segments, SEGMENT_BITS // 8), np.uint8)
-    for part in parts.toLocalIterator():
-        bits[part.segment] |= np.frombuffer(part.bits, np.uint8)
-    rare, rare_tokens = words.where(F.col("n") < fewest).agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    frequent = words.where(F.col("n") * EXACT_WORDS >= tokens).select("ngram", "n").toArrow()
-    codes = frequent["ngram"].to_numpy().view(np.uint64)
-    order = np.argsort(codes)
-    exact = (codes[order], frequent["n"].to_numpy()[order])
-    model = LanguageModel(spark.sparkContext.broadcast(bits.reshape(-1)), spark.sparkContext.broadcast(exact), segments,
-                          fewest, tokens, kinds, (rare_tokens + rare + 1) / (rare + 1) / (tokens + kinds + 1))
-    return model, words
-
-
-def _score(model: LanguageModel):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, counts = model.exact.value
-        size = model.tokens + model.words + 1
-        for batch in batches:
-            texts = batch["text"].to_pylist()
-            columns: list[list[np.ndarray]] = [[], [], [], []]
-            rare, rare_sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
-            for part in chunks(texts):
-                tokens, pairs, first = _tokens(texts[part])
-                kinds, kind = np.unique(tokens, return_inverse=True)
-                seen = model.frequency(kinds)
-                alone = np.where(seen > 0, (seen + 1) / size, model.rest)[kind]
-                pair_kinds, pair = np.unique(pairs, return_inverse=True)
-                together = model.frequency(pair_kinds)[pair]
-                before = np.concatenate(([seen[kind[-1]]], seen[kind[:-1]]))  # the last token is an end, too
-                chance = np.minimum(together / np.maximum(before, 1), 1)
-                score = np.log10((1 - PAIR_SHARE) * alone + PAIR_SHARE * chance)
-
-                at = np.minimum(np.searchsorted(codes, kinds), max(0, len(codes) - 1))
-                known = codes[at] == kinds if len(codes) else np.zeros(len(kinds), bool)
-                base = np.where(known, np.log10(np.where(known, counts[at] if len(codes) else 0, 0) + 1.0), 0.0)[kind]
-                known = known[kind]
-                begin = first[:-1]
-                for column, values in zip(columns, (np.ones(len(tokens), np.int64), known.astype(np.int64), base, score)):
-                    column.append(np.add.reduceat(values, begin))
-                rare.append(tokens[~known])
-                rare_sizes.append(np.add.reduceat((~known).astype(np.int64), begin))
-            offsets = np.cumsum(np.concatenate(rare_sizes)).astype(np.int32)
-            n_tokens, n_known, base, score = (np.concatenate(column or [np.zeros(0)]) for column in columns)
-            yield pa.record_batch(
-                [batch["row"], pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()),
-                 pa.array(base - n_tokens * np.log10(size)), pa.array(score, pa.float64()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rare).view(np.int64)))],
-                ["row", "n_tokens", "n_known", "base_score", "score", "rare"])
+    """The model and the word counts by segment, from all texts; null texts count as empty ones."""
+    texts = docs.select(F.struct(F.lit(0).alias("none")).alias("row"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
+    segments = int(texts.agg(F.sum(F.length("text"))).first()[0] or 0) // SEGMENT_BYTES + 1
+    table = stored(count_ngrams(_grouped(texts), segments).drop("group").repartition("segment").sortWithinPartitions("segment")
+                   .mapInArrow(_fill, "segment long, bits binary, words binary, counts binary, n_tokens long, n_words long"),
+                   "language-model")
+    sizes = table.agg(*(F.coalesce(F.sum(n), F.lit(0)) for n in ("n_tokens", "n_words"))).first()
+    return LanguageModel(table.select("segment", "bits"), segments, *sizes), table.select("segment", "words", "counts")
+
+
+def _score(size: int, segments: int):
+    """Function that scores a group's texts by the answers to its n-grams."""
+
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("segment")
+        counts = _unpacked(answers["counts"], np.int64)
+        seen, together = (_frequency(_unpacked(answers[name], np.uint8)) for name in ("word_levels", "pair_levels"))
+        held = texts["text"].to_pylist()
+        tokens, pairs, sizes = [], [], []
+        for part in chunks(held):
+            words, both, first = _tokens(held[part])
+            tokens.append(words)
+            pairs.append(_located(both, segments))
+            sizes.append(np.diff(first))
+        # The answers are in the order of the distinct n-grams.
+        _, word = np.unique(np.concatenate(tokens), return_inverse=True)
+        _, pair = np.unique(np.concatenate(pairs), return_inverse=True)
+        n_tokens = np.concatenate(sizes)
+        first = np.cumsum(n_tokens) - n_tokens
+        end = word[-1]  # the last token is an end, too
+        before = seen[np.concatenate(([end], word[:-1]))]
+        chance = np.minimum(together[pair] / np.maximum(before, 1), 1)
+        score = np.log10((1 - PAIR_SHARE) * (seen[word] + 1) / size + PAIR_SHARE * chance)
+        base = np.log10((counts + 1.0) / size)[word]
+        known = (counts > 0).astype(np.int64)[word]
+        return pa.table([texts["row"], pa.array(n_tokens), *(pa.array(np.add.reduceat(x, first)) for x in (known, score, base))],
+                        ["row", "n_tokens", "n_known", "score", "base_score"])
 
     return run
 
@@ -217,13 +300,11 @@ def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame, text:
 
     Null and empty texts are an end alone.
     """
-    rows = docs.select(F.struct(*(keep or ["*"])).alias("row"), F.col(text).cast("binary").alias("text"))
-    schema = (f"row {rows.schema['row'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, "
-              "score double, rare array<long>")
-    scored = stored(rows.mapInArrow(_score(model), schema).withColumn("number", F.monotonically_increasing_id()),
-                    "scored-texts")
-    rare = (scored.select("number", F.explode("rare").alias("ngram")).join(counts, "ngram")
-            .groupBy("number").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 1.0)).alias("more")))
-    return scored.drop("rare").join(rare, "number", "left").select(
-        "row", "n_tokens", (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),
-        "score", (F.col("base_score") + F.coalesce("more", F.lit(0.0))).alias("base_score"))
+    rows = docs.select(F.struct(*(keep or ["*"])).alias("row"),
+                       F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
+    # Both uses read one shuffle, in which each group lies in one piece.
+    texts = _grouped(rows).repartition("group").sortWithinPartitions("group")
+    answers = _answers(count_ngrams(texts, model.segments), model.filter, counts)
+    return texts.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(
+        _score(model.tokens + model.words + 1, model.segments),
+        f"row {rows.schema['row'].dataType.simpleString()}, n_tokens long, n_known long, score double, base_score double")

@@ -176,6 +176,22 @@ def test_language_model(spark, docs):
     assert (np.abs(np.log(model.frequency(code) / n)) <= np.log(language_model.STEP)).mean() > 0.98
 
 
+def test_language_model_knows_rare_words_at_every_size(spark, monkeypatch):
+    for name in ("SEGMENT_BYTES", "GROUP_BYTES"):  # many segments and groups, as with large tables
+        monkeypatch.setattr(language_model, name, 2_000)
+    rows = [(k, sentence(30 + k, 200) + f" rare{k} pair{k}") for k in range(40)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    model, counts = language_model.train(texts)
+    codes, pairs, _ = language_model._tokens([text.encode() for _, text in rows])
+    for ngrams in (codes, pairs):
+        code, n = np.unique(ngrams, return_counts=True)
+        assert (np.abs(np.log(model.frequency(code) / n)) <= np.log(language_model.STEP)).mean() > 0.98
+    asked = spark.createDataFrame([(1, "rare1 pair1"), (2, "rare1 pair2"), (3, "none1 none2")], "doc_id long, text string")
+    score = {r.row.doc_id: r.score for r in language_model.score_texts(asked, model, counts).collect()}
+    assert score[1] > score[2] + 1 and score[2] > score[3]
+    assert len(language_model.score_texts(texts, model, counts).collect()) == len(rows)
+
+
 def test_benchmark_items(spark):
     item = sentence(11, 20)
     halves = " ".join(item.split()[10:]) + " and then " + " ".join(item.split()[:10])
