@@ -3,7 +3,8 @@
 Pages that a rule allows or blocks make their hosts seeds. Trust flows from allowed seeds
 along links between hosts, distrust from blocked seeds against them (who links to a blocked
 host shares its blame). Both are personalised PageRanks, summed as the series of what
-arrives after each further step; a host where distrust outweighs trust is blocked.
+arrives after each further step, until no further step can change a host's verdict; a host
+where distrust outweighs trust is blocked.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from claimsight.llm.graph import checkpointed
 
 #: Share of a host's score that its links pass on.
 DAMPING = 0.85
-#: The series ends when a step moves less than this share of the seeds' score.
-TOLERANCE = 0.01
+#: What can still arrive at a host counts as nothing below this share of its score.
+PRECISION = 1e-9
 
 _LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:[a-z][a-z0-9+.\-]*:)?//([^/?#"'\s<>]+)"""
 
@@ -45,22 +46,34 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*found, F.lit(None).cast("string"))
 
 
-def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
-    """``(host, score)``: the personalised PageRank of ``seeds`` (``host, score``) over ``links``.
+def spread(seeds: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+    """``(host, good, bad)``: personalised PageRanks of the ``seeds``, which have the same columns.
 
-    ``links`` has ``source``, ``target`` and ``share``, the part of the source's score that
-    goes to the target. Each step works on hosts, not pages, and its table is checkpointed.
+    ``links`` has ``source``, ``target``, ``good_share`` and ``bad_share``, the parts of the
+    source's scores that go to the target. The series ends when a step reaches no new host and
+    all that is still to come cannot move a host's share of ``bad`` across the threshold. Each
+    step works on hosts, not pages, and its table is checkpointed.
     """
-    step = checkpointed(seeds.select("host", (F.col("score") * (1 - DAMPING)).alias("score")))
-    total = step.agg(F.sum("score")).first()[0] or 0.0
-    scores, moved = step, total
-    while moved > TOLERANCE * total:
-        step = checkpointed(step.join(links, F.col("host") == F.col("source"))
-                            .groupBy(F.col("target").alias("host"))
-                            .agg((F.sum(F.col("score") * F.col("share")) * DAMPING).alias("score")))
-        moved = step.agg(F.sum("score")).first()[0] or 0.0
-        scores = scores.union(step)
-    return scores.groupBy("host").agg(F.sum("score").alias("score"))
+    step = scores = checkpointed(seeds.select("host", *((F.col(x) * (1 - DAMPING)).alias(x) for x in ("good", "bad"))))
+    while True:
+        step = checkpointed(step.join(links, F.col("host") == F.col("source")).groupBy(F.col("target").alias("host"))
+                            .agg(*((F.sum(F.col(x) * F.col(f"{x}_share")) * DAMPING).alias(x) for x in ("good", "bad"))))
+        # Each later step moves at most DAMPING of the one before.
+        good_rest, bad_rest = ((x or 0.0) * DAMPING / (1 - DAMPING) for x in step.agg(F.sum("good"), F.sum("bad")).first())
+        none = F.lit(0.0)
+        scores = checkpointed(
+            scores.select("host", "good", "bad", none.alias("more_good"), none.alias("more_bad"))
+            .union(step.select("host", none, none, "good", "bad")).groupBy("host")
+            .agg(*(F.sum(x).alias(x) for x in ("good", "bad", "more_good", "more_bad")))
+            .select("host", (F.col("good") + F.col("more_good")).alias("good"), (F.col("bad") + F.col("more_bad")).alias("bad"),
+                    (((F.col("good") == 0) & (F.col("more_good") > 0)) | ((F.col("bad") == 0) & (F.col("more_bad") > 0)))
+                    .alias("reached")))
+        excess = (1 - threshold) * F.col("bad") - threshold * F.col("good")
+        rest = F.when(excess > 0, threshold * good_rest).otherwise((1 - threshold) * bad_rest)
+        both = (F.col("good") > 0) & (F.col("bad") > 0)  # with one of them alone, the other stays zero
+        open_ = both & (rest >= F.abs(excess)) & (rest > PRECISION * (F.col("good") + F.col("bad")))
+        if scores.where(F.col("reached") | open_).isEmpty():
+            return scores.drop("reached")
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", html: str = "html",
@@ -87,20 +100,19 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", html:
              .where("source <> target and source <> ''").groupBy("source", "target").agg(F.count("*").alias("n")))
     links = checkpointed(links)
 
-    def shares(source: str, target: str) -> DataFrame:
+    def shares(source: str, target: str, *share: Column) -> DataFrame:
         sums = links.groupBy(F.col(source).alias("of")).agg(F.sum("n").alias("all"))
-        return checkpointed(links.join(sums, F.col(source) == F.col("of")).select(
-            F.col(source).alias("source"), F.col(target).alias("target"), (F.col("n") / F.col("all")).alias("share")))
-
-    seeds = checkpointed(judged.where("given is not null").groupBy("host").agg(
-        F.count_if(F.col("given") == "allow").cast("double").alias("allow"),
-        F.count_if(F.col("given") == "block").cast("double").alias("block")))
-    trust = spread(seeds.select("host", F.col("allow").alias("score")), shares("source", "target"))
-    distrust = spread(seeds.select("host", F.col("block").alias("score")), shares("target", "source"))
-    blocked = checkpointed(
-        trust.withColumn("bad", F.lit(0.0)).union(distrust.select("host", F.lit(0.0), "score"))
-        .groupBy("host").agg(F.sum("score").alias("good"), F.sum("bad").alias("bad"))
-        .where(F.col("bad") > threshold * (F.col("good") + F.col("bad"))).select(F.col("host").alias("bad_host")))
+        return links.join(sums, F.col(source) == F.col("of")).select(
+            F.col(source).alias("source"), F.col(target).alias("target"), *share)
+
+    share, none = F.col("n") / F.col("all"), F.lit(0.0)
+    both_ways = checkpointed(shares("source", "target", share.alias("good_share"), none.alias("bad_share"))
+                             .union(shares("target", "source", none, share)))
+    seeds = judged.where("given is not null").groupBy("host").agg(
+        F.count_if(F.col("given") == "allow").cast("double").alias("good"),
+        F.count_if(F.col("given") == "block").cast("double").alias("bad"))
+    blocked = checkpointed(spread(seeds, both_ways, threshold).where(
+        F.col("bad") > threshold * (F.col("good") + F.col("bad"))).select(F.col("host").alias("bad_host")))
     spread_verdict = F.when(F.col("bad_host").isNull(), "allow").otherwise("block")
     return (judged.join(blocked, F.col("host") == F.col("bad_host"), "left")
             .select("row", "host", "path", "rule", F.coalesce("given", spread_verdict).alias("verdict")))

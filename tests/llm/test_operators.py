@@ -113,6 +113,17 @@ def test_url_verdicts(spark):
                    8: ("bad.com", "/ok/1", "bad.com/ok/", "allow")}
 
 
+def test_small_seeds_reach_distant_hosts(spark):
+    links = {"far.net": ["mid.net"], "mid.net": ["small.com"], "kind.org": ["near.net"], "near.net": ["clean.net"],
+             "clean.net": ["small.com"], "a.net": ["small.com", "b.net"], "b.net": ["a.net", "small.com"], "c.net": ["small.com"]}
+    rows = [(f"https://{host}/", "".join(f'<a href="https://{to}/">x</a>' for to in found)) for host, found in links.items()]
+    rows += [("https://small.com/", "")] + [(f"https://{host}/{k}", "") for host in ("large.com", "large.org") for k in range(300)]
+    pages = spark.createDataFrame(rows, "url string, html string")
+    rules = {"large.com": "block", "small.com": "block", "large.org": "allow", "kind.org": "allow"}
+    got = {r.host: r.verdict for r in urls.judge_urls(pages, rules).collect()}
+    assert {host for host in links if got[host] == "block"} == {"far.net", "mid.net", "a.net", "b.net", "c.net"}
+
+
 def test_source_mix(spark):
     sizes = {"a": 40, "b": 4000, "c": 900, None: 2500, "z": 0}
     rows = [(k, source, 1 + k % 7) for source, n in sizes.items() for k in range(n)] + [(9_999, "z", 0)]
