@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,18 +42,30 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _OUTSIDE = frozenset("nav header footer aside form dialog menu head".split())
 _MAIN = frozenset(("article", "main"))
 _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-#: Words in class, id and role names of parts that are not the article.
+#: Elements that hold the article whatever their names say of the parts within (``has-comments``).
+_WHOLE = _MAIN | {"html", "body"}
+#: Class, id and role names of parts that are not the article, and words that may stand beside them in a name.
 _OUTSIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|overlay"
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|overlay"
     r"|nav\w*|menu|breadcrumbs?|sidebar|footer|header|masthead|comments?|replies|disqus|share|sharing|social"
-    r"|newsletter|subscribe|signup|login|related|recommended|search|pagination|complementary|contentinfo)(?:$|[\s_-])",
-    re.I)
+    r"|newsletter|subscribe|signup|login|related|recommended|search|pagination|complementary|contentinfo", re.I)
+_BESIDE = frozenset("site global list link links bar button buttons section area box widget".split())
+
+
+@lru_cache(1 << 12)
+def _outside_name(name: str) -> bool:
+    """Whether the whole name stands for such a part: ``site-footer`` does, ``no-sidebar`` does not."""
+    parts = [part for part in re.split("[_-]+", name.lower()) if part]
+    named = [bool(_OUTSIDE_NAMES.fullmatch(part)) for part in parts]
+    return any(named) and all(known or part in _BESIDE for known, part in zip(named, parts))
 
 
 def _outside(tag: str, attributes: str) -> bool:
     if tag in _OUTSIDE:
         return True
-    return any(_OUTSIDE_NAMES.search(a or b or c) for a, b, c in _NAME.findall(attributes)) if attributes else False
+    if tag in _WHOLE or not attributes:
+        return False
+    return any(_outside_name(name) for names in _NAME.findall(attributes) for name in "".join(names).split())
 
 
 def blocks(page: str) -> Iterator[tuple[str, str | None, float]]:

@@ -170,6 +170,15 @@ def test_page_text(spark):
     assert got[5].endswith("closed\n\nShort end") and got[6] == "just text" and got[7] == "a < b < c"
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="no-sidebar"><p>{}</p></body>', '<body class="sidebar"><p>{}</p></body>',
+    '<article class="has-comments"><p>{}</p></article>', '<main id="search"><p>{}</p></main>',
+    '<div class="with-banner wide"><p>{}</p><div class="site-footer">Us</div><p class="wide comments">Hi</p></div>'])
+def test_layout_names_do_not_hide_the_article(page):
+    text = "the claim was paid and it is closed " * 5
+    assert webpages.main_text(page.format(text)) == text.strip()
+
+
 def test_language_model(spark, docs):
     model, counts = language_model.train(docs)
     found = language_model.score_texts(docs, model, counts).collect()
