@@ -2,8 +2,9 @@
 
 A page is cut into blocks at its block-level tags. The first pass decides what it can: where
 a block stands (menus, footers, adverts, comments and the like, or the article element),
-how much of it is link text, how long it is and how many of its words are stop words. Short
-blocks that stay open take the label of the nearest decided block in the second pass.
+how much of it is link text and how long it is. Long blocks are text in any language; stop
+words only help to decide shorter ones. Short blocks that stay open take the label of the
+nearest decided block in the second pass.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ al como con del el ella esta este fue ha las lo los más no o para pero por sin
 """.split())
 
 LONG_WORDS, SOME_WORDS, STOP_SHARE, LINK_SHARE = 25, 10, 0.2, 0.5
+#: Two characters of scripts without blanks between words (Thai, Lao, Burmese, Khmer, kana, Han) count as a word.
+_UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff]{2}")
 
 #: Elements whose content is no text of the page.
 _HIDDEN = "script|style|noscript|template|title|svg|math|iframe|object|canvas|audio|video|textarea|select|button"
@@ -122,17 +125,25 @@ def main_text(page: str | None) -> str:
     """The article's blocks, joined by empty lines."""
     found = list(blocks(page or ""))
     labels: list[bool | None] = []
+    some: list[int] = []  # open blocks of a few words
     for text, place, links in found:
         words = [word.strip(".,;:!?\"'()*#%$&|").lower() for word in text.split()]
-        stops = sum(word in STOP_WORDS for word in words) / len(words)
+        size = len(words) + (0 if text.isascii() else len(_UNSPACED.findall(text)))
         if place:
             labels.append(place == "main")
         elif links > LINK_SHARE:
             labels.append(False)
-        elif len(words) >= LONG_WORDS or (len(words) >= SOME_WORDS and stops >= STOP_SHARE):
-            labels.append(stops >= STOP_SHARE / 2 or None)
+        elif size >= LONG_WORDS:
+            labels.append(True)
+        elif size >= SOME_WORDS:
+            labels.append(sum(word in STOP_WORDS for word in words) >= STOP_SHARE * len(words) or None)
+            if labels[-1] is None:
+                some.append(len(labels) - 1)
         else:
             labels.append(None)
+    if True not in labels:  # perhaps in a language without stop words here
+        for k in some:
+            labels[k] = True
     decided = [k for k, label in enumerate(labels) if label is not None]
     kept, after = [], 0
     for k, label in enumerate(labels):

@@ -179,6 +179,16 @@ def test_layout_names_do_not_hide_the_article(page):
     assert webpages.main_text(page.format(text)) == text.strip()
 
 
+@pytest.mark.parametrize("text", [
+    "Wniosek o odszkodowanie został rozpatrzony przez zakład ubezpieczeń, dlatego klient otrzymał pełną kwotę. " * 3,
+    "Wniosek klienta został rozpatrzony przez zakład ubezpieczeń, dlatego wypłacono pełną kwotę.",
+    "Страховая компания рассмотрела заявление клиента, поэтому выплата была произведена полностью. " * 4,
+    "保险公司已经审核了客户的理赔申请，因此全部赔款已在本周支付给客户。" * 3])
+def test_page_text_in_other_languages(text):
+    page = f"<nav><a href='/'>Menu</a></nav><div><p>{text}</p></div><footer>Firma</footer>"
+    assert webpages.main_text(page) == text.strip()
+
+
 def test_language_model(spark, docs):
     model, counts = language_model.train(docs)
     found = language_model.score_texts(docs, model, counts).collect()
