@@ -1,11 +1,9 @@
 """Removal of passages that occur more than once anywhere in a corpus.
 
-The method is a relative Lempel-Ziv parse. The reference is the corpus itself, cut into
-overlapping blocks: every run of word windows that share the same anchor (the phrase with
+The method is block hashing with window lookup. The corpus is cut into overlapping blocks: every run of word windows that share the same anchor (the phrase with
 the smallest hash in the window) is a block, so equal passages are cut alike wherever they
-stand. All blocks are indexed by hash. A document is parsed greedily against the index: a
-factor goes on as long as its next block also occurs elsewhere. Where a factor ends, the
-block at its boundary shares only its anchor with other blocks; there the single windows
+stand. All blocks are indexed by hash, and those that occur elsewhere are taken out. Where a
+repeated passage ends, the block at its boundary shares only its anchor with other blocks; there the single windows
 are looked up, so a repeated passage is found to the exact word.
 
 Copies cost little: of many equal blocks, one stands for all, and only blocks that differ
