@@ -179,6 +179,7 @@ def test_layout_names_do_not_hide_the_article(page):
     assert webpages.main_text(page.format(text)) == text.strip()
 
 
+# Claim notices made up for the test.
 @pytest.mark.parametrize("text", [
     "Wniosek o odszkodowanie został rozpatrzony przez zakład ubezpieczeń, dlatego klient otrzymał pełną kwotę. " * 3,
     "Wniosek klienta został rozpatrzony przez zakład ubezpieczeń, dlatego wypłacono pełną kwotę.",
