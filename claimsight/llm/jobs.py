@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsight.llm import (decontamination, language_model, languages, mixing, simhash, substrings, tokens,
-                            urls, webpages)
+from claimsight.llm import (codes, decontamination, language_model, languages, mixing, simhash, substrings, tokens,
+                            toxicity, urls, webpages)
+from claimsight.llm.graph import stored
 
 #: White space between words: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = r"[\x20\x09-\x0D]+"
@@ -95,3 +96,21 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = language_model.score_texts(docs, model, counts, keep=["doc_id", held_out.alias("held_out")])
     return scored.select("row.*", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
                          "base_score", "score")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-byte code of each vector, what it loses, and the loss of all vectors with the same label."""
+    coded, books = codes.compress_vectors(_table(spark, tables_dir, "embeddings"), keep=["vec_id", "label"])
+    coded = stored(coded.select("row.*", F.lower(F.hex("code")).alias("code"), "error"), "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return (coded.join(by_label, F.col("label").eqNullSafe(F.col("same")))
+            .select("vec_id", "code", "error", "label_error", F.lit(codes.codebook_digest(books)).alias("codebooks_sha256")))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance of each document to be toxic, learned from the labels of four fifths of them."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = toxicity.learn_toxicity(labels.where(~held_out), texts=docs)
+    scored = toxicity.score_toxicity(docs, model, keep=["doc_id", held_out.alias("held_out")])
+    return scored.select("row.*", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
