@@ -151,14 +151,16 @@ def compress_vectors(rows: DataFrame, vector: str = "embedding", order: str = "v
         raise ValueError("an entry's number has to fit one byte")
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.where((F.size(vector) > 0) & finite)
-    first = [r[0] for r in usable.orderBy(F.col(order).asc_nulls_last(), vector).limit(entries).select(vector).collect()]
-    width = len(first[0]) if first else 0
+    by_order = (F.col(order).asc_nulls_last(), vector)
+    head = usable.orderBy(*by_order).select(vector).first()
+    width = len(head[0]) if head else 0
     if width % parts:
         raise ValueError(f"vectors of {width} components do not split into {parts} equal parts")
     usable = usable.where(F.size(vector) == width)
-    first = pa.array([own for own in first if len(own) == width], pa.list_(pa.float64()))
-    books = _integers(first, max(width, 1), scale).reshape(-1, parts, width // parts).swapaxes(0, 1)
-    if len(first):
+    books = np.zeros((parts, 0, 0), np.int64)
+    if head:
+        first = pa.array([r[0] for r in usable.orderBy(*by_order).select(vector).limit(entries).collect()], pa.list_(pa.float64()))
+        books = _integers(first, width, scale).reshape(-1, parts, width // parts).swapaxes(0, 1)
         books = learn_codebooks(usable, vector, books, scale, rounds)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
