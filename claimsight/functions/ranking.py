@@ -123,3 +123,37 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, shares: dict[str
     found = found.select(*[F.col(f"a.{key}").alias(key) for key in keys], F.col("_w.name").alias("_name"), part.alias("_part"))
     return found.groupBy(*keys).agg(*[F.sum(F.when(F.col("_name") == name, F.col("_part"))).alias(name)
                                       for name in shares])
+
+
+def distribution_distance(values: DataFrame, by: str, value: str, side: str) -> DataFrame:
+    """Per group: values and mean of both sides, and the largest distance between their distributions.
+
+    ``side`` is a boolean column; the columns ``n0``, ``mean0`` are of its false rows and
+    ``n1``, ``mean1`` of its true ones. ``distance`` is the largest difference, over all
+    numbers, between the shares of values at or below it; null if a side is empty. Null and
+    NaN values are left out.
+
+    Values are counted and cut into ranges over all groups at once. A range's running counts
+    start at the totals of the ranges before it, so no task orders a whole group.
+    """
+    x = F.col(value).cast("double")
+    counted = values.where(x.isNotNull() & ~F.isnan(x)).groupBy(by, x.alias("_v")).agg(
+        F.count_if(~F.col(side)).alias("_a"), F.count_if(F.col(side)).alias("_b"))
+    # Stored, so that a range keeps its values when a task is repeated.
+    ranged = checkpointed(counted.repartitionByRange(by, "_v").withColumn("_range", F.spark_partition_id()))
+    totals = ranged.groupBy(by, "_range").agg(
+        *[F.sum(c).alias(f"{c}_in") for c in ("_a", "_b")],
+        *[F.sum(F.col(c) * F.col("_v")).alias(f"{c}_sum") for c in ("_a", "_b")])
+    earlier = Window.partitionBy(by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(by)
+    offsets = totals.select(
+        by, "_range", *[F.coalesce(F.sum(f"{c}_in").over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("_a", "_b")],
+        *[F.sum(f"{c}_in").over(whole).alias(f"{c}_n") for c in ("_a", "_b")],
+        *[F.sum(f"{c}_sum").over(whole).alias(f"{c}_total") for c in ("_a", "_b")])
+    upto = Window.partitionBy(by, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    share = [F.try_divide(F.col(f"{c}_before") + F.sum(c).over(upto), F.col(f"{c}_n")) for c in ("_a", "_b")]
+    placed = ranged.join(offsets, [by, "_range"]).select("*", F.abs(share[0] - share[1]).alias("_apart"))
+    return placed.groupBy(by).agg(
+        *[F.first(f"{c}_n").alias(f"n{k}") for k, c in enumerate(("_a", "_b"))],
+        *[F.first(F.try_divide(f"{c}_total", f"{c}_n")).alias(f"mean{k}") for k, c in enumerate(("_a", "_b"))],
+        F.max("_apart").alias("distance"))

@@ -14,9 +14,9 @@ from pyspark.sql import types as T
 from claimsight.functions.columns import strict_date
 from claimsight.operators import claims as claim_ops
 from claimsight.operators import quality as q
-from claimsight.session import state_dir
-from claimsight.sources.files import publish_table
-from claimsight.sources.tables import CLAIM_EXTRACTS, load
+from claimsight.session import stable_key, state_dir
+from claimsight.sources.files import publish_table, read_table
+from claimsight.sources.tables import CLAIM_EXTRACTS, CLAIMS_TRANSFORMED, load
 
 ETL_RUN_SCHEMA = T.StructType([
     T.StructField("rows_extracted", T.LongType()),
@@ -35,17 +35,29 @@ INGESTED_SCHEMA = T.StructType([
     for f in CLAIM_EXTRACTS.fields])
 
 
-def run_claims_etl(raw: DataFrame, table_path: str) -> DataFrame:
+def claims_table(tables_dir: str) -> str:
+    """Name of the catalog table that loader and dashboard share for one folder of tables."""
+    return f"insurance_{stable_key(tables_dir)}.claims_transformed"
+
+
+def load_claims(raw: DataFrame, table_path: str, name: str | None = None) -> DataFrame:
+    """Replace the transformed claims table in full, with its declared columns, order and types."""
+    claims = claim_ops.conform(claim_ops.transform_claims(raw), CLAIMS_TRANSFORMED)
+    return publish_table(claims, table_path, "claim_id", name=name)
+
+
+def run_claims_etl(raw: DataFrame, table_path: str, name: str | None = None) -> DataFrame:
     """Validate, transform and load one extract; return the run figures.
 
     Rule failures are reported, never raised. The table is replaced in full,
     so a rerun over the same extract gives the same table and figures. Columns
-    that the extract lacks count as null.
+    that the extract lacks count as null. With a ``name`` the table can be read
+    from the catalog by that name.
     """
     spark = raw.sparkSession
     raw = claim_ops.conform(raw, CLAIM_EXTRACTS)
     figures = q.load_figures(raw).first()
-    loaded = publish_table(claim_ops.transform_claims(raw), table_path, "claim_id").count()
+    loaded = load_claims(raw, table_path, name).count()
     row = (figures["rows_extracted"], figures["rows_transformed"], loaded,
            float(figures["null_percentage"]), float(figures["invalid_percentage"]),
            int(figures["evaluated_rules"]), int(figures["successful_rules"]),
@@ -61,13 +73,13 @@ def run_claims_etl(raw: DataFrame, table_path: str) -> DataFrame:
 def claims_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily claims job over the whole extract table; one row of run figures."""
     raw = load(spark, tables_dir, "claim_extracts")
-    return run_claims_etl(raw, state_dir(spark, "claims_table", tables_dir))
+    return run_claims_etl(raw, state_dir(spark, "claims_table", tables_dir), claims_table(tables_dir))
 
 
 def claims_transformed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The transformed claims table as the daily job writes it, read back."""
     raw = load(spark, tables_dir, "claim_extracts")
-    return publish_table(claim_ops.transform_claims(raw), state_dir(spark, "claims_table", tables_dir), "claim_id")
+    return load_claims(raw, state_dir(spark, "claims_table", tables_dir), claims_table(tables_dir))
 
 
 CLAIMS_TRANSFORMED_LOAD_SQL = """
@@ -81,6 +93,40 @@ FROM (SELECT *, CASE WHEN regexp_full_match(claim_date, '[0-9]{4}-[0-9]{2}-[0-9]
       FROM claim_extracts WHERE claim_amount > 0 AND NOT isnan(claim_amount))"""
 
 
+def reconcile_load(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Claims of which the stored table has another number of rows than were delivered, and why.
+
+    Both sides are counted per claim_id (null ids as one group) in one shuffle. Rows without
+    an amount above zero are left out on purpose; any other difference is ``unexplained_rows``.
+    """
+    amount = F.col("claim_amount")
+    missing = amount.isNull() | F.isnan(amount)
+    both = delivered.select("claim_id", F.lit(1).alias("delivered"), F.lit(0).alias("stored"), missing.alias("missing"),
+                            (~missing & (amount <= 0)).alias("not_positive")).unionByName(
+        stored.select("claim_id", F.lit(0).alias("delivered"), F.lit(1).alias("stored"), F.lit(False).alias("missing"),
+                      F.lit(False).alias("not_positive")))
+    counts = both.groupBy("claim_id").agg(
+        F.sum("delivered").alias("delivered_rows"), F.sum("stored").alias("stored_rows"),
+        F.count_if("missing").alias("amount_missing"), F.count_if("not_positive").alias("amount_not_positive"))
+    return counts.where("delivered_rows <> stored_rows").withColumn(
+        "unexplained_rows", F.expr("delivered_rows - stored_rows - amount_missing - amount_not_positive"))
+
+
+def claims_load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the daily load, read the stored table by name and explain which delivered rows it lacks."""
+    claims_etl_run(spark, tables_dir)
+    return reconcile_load(load(spark, tables_dir, "claim_extracts"),
+                          read_table(spark, claims_table(tables_dir), CLAIMS_TRANSFORMED))
+
+
+CLAIMS_LOAD_RECONCILIATION_SQL = """
+SELECT claim_id, count(*) AS delivered_rows,
+       count(*) FILTER (WHERE claim_amount > 0 AND NOT isnan(claim_amount)) AS stored_rows,
+       count(*) FILTER (WHERE claim_amount IS NULL OR isnan(claim_amount)) AS amount_missing,
+       count(*) FILTER (WHERE claim_amount <= 0) AS amount_not_positive, 0 AS unexplained_rows
+FROM claim_extracts GROUP BY claim_id HAVING delivered_rows <> stored_rows"""
+
+
 def ingest_extracts(raw: DataFrame, path: str) -> None:
     """Type raw extract rows into a table partitioned by extract_date.
 

@@ -24,6 +24,21 @@ CLAIM_EXTRACTS = T.StructType([
     T.StructField("source_file", T.StringType()),
 ])
 
+#: The transformed claims table that the daily load stores.
+CLAIMS_TRANSFORMED = T.StructType([
+    T.StructField("claim_id", T.LongType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("policy_id", T.LongType()),
+    T.StructField("claim_date", T.DateType()),
+    T.StructField("claim_amount", T.DoubleType()),
+    T.StructField("insurance_type", T.StringType()),
+    T.StructField("region", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("claim_year", T.IntegerType()),
+    T.StructField("claim_month", T.IntegerType()),
+    T.StructField("amount_category", T.StringType()),
+])
+
 POLICYHOLDERS = T.StructType([
     T.StructField("customer_id", T.LongType()),
     T.StructField("full_name", T.StringType()),

@@ -21,6 +21,7 @@ from claimsight.streaming.sinks import (
     read_upsert_log,
     run_available_now,
     write_batch,
+    write_upserts,
 )
 
 DAILY_QUALITY_SCHEMA = T.StructType([
@@ -69,7 +70,7 @@ def claims_daily_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = extract_quality_counts(stream(spark, tables_dir, "claim_extracts"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(quality_figures(batch), f"{base}/figures", batch_id)
+        write_upserts(quality_figures(batch), f"{base}/figures", batch_id, ["extract_date"])
 
     run_available_now(counts, f"{base}/_checkpoint", publish, output_mode="update")
     return read_upsert_log(spark, f"{base}/figures", DAILY_QUALITY_SCHEMA, ["extract_date"])

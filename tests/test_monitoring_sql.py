@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from claimsight.functions.ranking import distribution_distance
+from claimsight.operators import monitoring as mon
 from claimsight.plans import monitoring as B
 from claimsight.streaming import monitor_streams as S
 from tests.conftest import assert_same_rows, duck
@@ -19,6 +22,8 @@ CASES = [
     (S.request_log_dedup, S.REQUEST_LOG_DEDUP_SQL),
     (B.latency_summary, B.LATENCY_SUMMARY_SQL),
     (B.prediction_rate_by_day, B.PREDICTION_RATE_BY_DAY_SQL),
+    (B.model_availability, B.MODEL_AVAILABILITY_SQL),
+    (B.scoring_feature_drift, B.SCORING_FEATURE_DRIFT_SQL),
 ]
 
 
@@ -64,3 +69,35 @@ def test_log_arriving_in_two_drops(spark, data_root, tmp_path):
     assert_same_rows(S.request_counts(spark, tables).collect(), duck(src, S.REQUEST_COUNTS_SQL))
     assert_same_rows(S.latency_p95_windows(spark, tables).collect(),
                      duck(src, S.LATENCY_P95_WINDOWS_SQL))
+
+
+def test_drift_with_ties_and_an_empty_side(spark):
+    rows = [("a", 1.0, False), ("a", 1.0, False), ("a", 2.0, False), ("a", float("nan"), False), ("a", 1.0, True),
+            ("a", 3.0, True), ("a", None, True), ("b", 5.0, True), ("c", -0.0, True), ("c", 0.0, False)]
+    frame = spark.createDataFrame(rows, "name string, x double, live boolean")
+    got = {r["name"]: tuple(r)[1:] for r in distribution_distance(frame, "name", "x", "live").collect()}
+    assert got["a"] == (3, 2, 4 / 3, 2.0, 0.5)
+    assert got["b"] == (0, 1, None, 5.0, None)
+    assert got["c"] == (1, 1, 0.0, 0.0, 0.0)
+
+
+def test_availability_second_by_second(spark):
+    """Events made up for the test, one of them at midnight, two at the same time, and days without any."""
+    day = 86_400
+    events = [(1, 3600, "m", 1), (2, day - 10, "m", 0), (3, day - 10, "m", 1), (4, 3 * day, "m", 0), (5, 4 * day + 7, "m", 1)]
+    log = [(1, -day, "m", None), (2, 5 * day, "m", "model_not_loaded"), (2, 5 * day, "m", "model_not_loaded"),
+           (3, 9, "other", None)]
+    status = spark.createDataFrame(events, "event_id long, t long, model_type string, loaded int").withColumn("ts", F.timestamp_seconds("t"))
+    requests = spark.createDataFrame(log, "request_id long, t long, model_type string, error_type string").withColumn("ts", F.timestamp_seconds("t"))
+    got = {(r.model_type, r.day.toordinal() - 719163): (r.loaded_share, r.requests, r.refused)
+           for r in mon.availability(status, requests).collect()}
+    flags, flag = {}, None
+    for second in range(6 * day):
+        for _, at, _, loaded in events:
+            flag = loaded if at == second else flag
+        if flag is not None:
+            flags.setdefault(second // day, []).append(flag)
+    want = {("m", d): (sum(flags[d]) / len(flags[d]), 0, 0) for d in range(5)}
+    want |= {("m", -1): (None, 1, 0), ("m", 5): (1.0, 1, 1), ("other", 0): (None, 1, 0)}
+    assert got.keys() == want.keys()
+    assert all(got[key] == pytest.approx(want[key]) for key in want)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from claimsight.plans import quality as Q
 from claimsight.session import state_dir
 from claimsight.sources.files import read_published, read_table
-from claimsight.sources.tables import load
+from claimsight.sources.tables import CLAIMS_TRANSFORMED, load
 from tests.conftest import assert_same_rows, duck
 
 _DAY = ("CASE WHEN regexp_full_match(claim_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
@@ -103,3 +103,26 @@ def test_missing_catalog_table_is_empty(spark):
     assert read_table(spark, "no_such_claims_table", frame.schema).count() == 0
     frame.createOrReplaceTempView("some_claims_table")
     assert read_table(spark, "some_claims_table", frame.schema).count() == 3
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_reconciliation_of_the_named_table(spark, data_root, scale):
+    tables = f"{data_root}/{scale}"
+    want = duck(tables, Q.CLAIMS_LOAD_RECONCILIATION_SQL)
+    assert_same_rows(Q.claims_load_reconciliation(spark, tables).collect(), want)
+    assert_same_rows(Q.claims_load_reconciliation(spark, tables).collect(), want)
+    stored = spark.table(Q.claims_table(tables))
+    assert [(f.name, f.dataType) for f in stored.schema] == [(f.name, f.dataType) for f in CLAIMS_TRANSFORMED]
+
+
+def test_reconciliation_reports_lost_added_and_missing_rows(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    Q.claims_etl_run(spark, tables)
+    raw, stored = load(spark, tables, "claim_extracts"), spark.table(Q.claims_table(tables))
+    lost = stored.where("claim_id is not null").first().claim_id
+    kept = stored.where(~F.col("claim_id").eqNullSafe(lost))
+    added = kept.unionByName(kept.limit(1).withColumn("claim_id", F.lit(-1).cast("long")))
+    odd = {r.claim_id: (r.delivered_rows, r.unexplained_rows) for r in Q.reconcile_load(raw, added).where("unexplained_rows <> 0").collect()}
+    assert odd.keys() == {lost, -1} and odd[-1] == (0, -1) and odd[lost][1] > 0
+    nothing = Q.reconcile_load(raw, read_table(spark, "insurance_nowhere.claims_transformed", CLAIMS_TRANSFORMED))
+    assert nothing.count() == raw.select("claim_id").distinct().count()

@@ -65,3 +65,15 @@ def test_upsert_log_keeps_the_newest_row_per_key(spark, tmp_path):
         frame = spark.createDataFrame(list(changed.items()), "name string, n int")
         write_upserts(frame, path, batch_id, ["name"])
         assert dict(map(tuple, read_upsert_log(spark, path, frame.schema, ["name"]).collect())) == newest
+
+
+def test_quality_of_twelve_extracts_that_arrive_one_by_one(spark, data_root, tmp_path):
+    from claimsight.sources.tables import load
+    raw = load(spark, f"{data_root}/odd", "claim_extracts").cache()
+    days = sorted(r[0] for r in raw.select("extract_date").distinct().collect())[:12]
+    tables = str(tmp_path)
+    for count, day in enumerate(days, 1):
+        raw.where(raw.extract_date == day).coalesce(1).write.mode("append").parquet(f"{tables}/claim_extracts.parquet")
+        assert S.claims_daily_quality(spark, tables).count() == count
+    want = [row for row in duck(f"{data_root}/odd", S.CLAIMS_DAILY_QUALITY_SQL) if row[0] in days]
+    assert_same_rows(S.claims_daily_quality(spark, tables).collect(), want)
