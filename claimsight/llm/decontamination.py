@@ -8,6 +8,7 @@ its coverage, which does not depend on the order of the passages in the text.
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterator
 
@@ -25,10 +26,14 @@ BLOCK_BYTES = 8 << 20
 #: Letter case and ASCII punctuation do not count.
 _PLAIN = bytes.maketrans(string.ascii_uppercase.encode() + string.punctuation.encode(),
                          string.ascii_lowercase.encode() + b" " * len(string.punctuation))
+#: In UTF-8: punctuation of East Asian scripts, and signs of scripts without blanks between words
+#: (Chinese, Japanese, Thai, Lao), each of which counts as a word.
+_WIDE_MARKS = re.compile(rb"\xe3\x80[\x80-\xbf]|\xef\xbc[\x81-\x8f\x9a-\xa0]")
+_UNSPACED = re.compile(rb"[\xe3-\xe9][\x80-\xbf]{2}|\xe0[\xb8-\xbb][\x80-\xbf]|\xf0[\xa0-\xb3][\x80-\xbf]{2}")
 
 
 def _plain(text: bytes | None) -> bytes:
-    return (text or b"").translate(_PLAIN)
+    return _UNSPACED.sub(rb" \g<0> ", _WIDE_MARKS.sub(b" ", (text or b"").translate(_PLAIN)))
 
 
 def _free_windows(rolling: RollingHash, free: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,42 +82,76 @@ def tile_coverage(text: np.ndarray, item: np.ndarray, least: int) -> float:
     return float(1 - sides[1][1].mean()) if len(item) else 0.0
 
 
+class _Seeds:
+    """Windows of one size of the items of a block, sorted by hash."""
+
+    def __init__(self, items: Words, rolling: RollingHash, wanted: np.ndarray, size: int):
+        owner = items.document_of_words()
+        start = np.flatnonzero(wanted[owner] & (np.arange(len(items)) + size <= items.first[1:][owner]))
+        codes = rolling.ranges(start, start + size)
+        order = np.argsort(codes, kind="stable")
+        self.size, self.codes, self.start, self.owner = size, codes[order], start[order], owner[start[order]]
+        self.likely = np.zeros(1 << 22, bool)
+        self.likely[self.codes & np.uint64((1 << 22) - 1)] = True
+
+    def shared(self, words: Words, rolling: RollingHash) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Document, item and place in the item of every window that both have, in that order."""
+        at = np.arange(max(0, len(words) - self.size + 1))
+        codes = rolling.ranges(at, at + self.size)
+        at = at[self.likely[codes & np.uint64((1 << 22) - 1)]]
+        document = np.searchsorted(words.first, at, "right") - 1
+        inside = at + self.size <= words.first[document + 1]
+        document, codes = document[inside], codes[at[inside]]
+        order = np.lexsort((codes, document))
+        document, codes = document[order], codes[order]
+        new = np.append(True, (codes[1:] != codes[:-1]) | (document[1:] != document[:-1]))[:len(codes)]
+        document, codes = document[new], codes[new]
+        first, last = (np.searchsorted(self.codes, codes, side) for side in ("left", "right"))
+        count = last - first
+        found = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        document, owner, start = np.repeat(document, count), self.owner[found], self.start[found]
+        order = np.lexsort((start, owner, document))
+        return document[order], owner[order], start[order]
+
+
+def likely_pairs(document: np.ndarray, owner: np.ndarray, start: np.ndarray, size: int,
+                 needed: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of document and item whose common windows hold as many of the item's words as it needs.
+
+    Tiles lie inside these windows, so no other pair can reach the coverage.
+    """
+    if not len(document):
+        return []
+    same = (document[1:] == document[:-1]) & (owner[1:] == owner[:-1])
+    held = np.append(np.where(same, np.minimum(np.diff(start), size), size), size)
+    first = np.flatnonzero(np.append(True, ~same))
+    enough = np.add.reduceat(held, first) >= needed[owner[first]]
+    return list(zip(document[first[enough]].tolist(), owner[first[enough]].tolist()))
+
+
 def _match(items: list[tuple[int, bytes]], least: int, coverage: float, text: str):
     """Task function: add the items of one block that a text covers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = Words([_plain(item) for _, item in items])
         hashes = block.hashes()
-        start = np.arange(max(0, len(block) - least + 1))
-        owner = block.document_of_words()[:len(start)]
-        whole = start + least <= block.first[1:][owner]
-        start, owner = start[whole], owner[whole]
-        seeds = RollingHash(hashes).ranges(start, start + least)
-        order = np.argsort(seeds)
-        seeds, owner = seeds[order], owner[order]
-        mask = np.uint64((1 << 22) - 1)
-        likely = np.zeros(1 << 22, bool)
-        likely[seeds & mask] = True
-
+        rolling, length = RollingHash(hashes), block.counts
+        # An item shorter than a tile is one window of its own size.
+        short = [_Seeds(block, rolling, length == size, size) for size in range(1, least) if (length == size).any()]
+        seeds = _Seeds(block, rolling, length >= least, least)
+        needed = np.ceil(length * coverage - 1e-9)
         for batch in batches:
             texts = batch["row"].field(text).cast(pa.binary()).to_pylist()
             found = batch["items"].to_pylist()
             for part in chunks(texts):
                 words = Words([_plain(x) for x in texts[part]])
-                if len(words) < least or not len(seeds):
-                    continue
                 codes = words.hashes()
-                at = np.arange(len(words) - least + 1)
-                runs = RollingHash(codes).ranges(at, at + least)
-                hit = np.flatnonzero(likely[runs & mask])
-                hit = hit[seeds[np.minimum(np.searchsorted(seeds, runs[hit]), len(seeds) - 1)] == runs[hit]]
-                document = np.searchsorted(words.first, hit, "right") - 1
-                hit, document = (x[hit + least <= words.first[document + 1]] for x in (hit, document))
-                first, last = np.searchsorted(seeds, runs[hit]), np.searchsorted(seeds, runs[hit], "right")
-                pairs = {(d, o) for d, a, b in zip(document, first, last) for o in owner[a:b]}
-                for d, o in sorted(pairs):
-                    share = tile_coverage(codes[words.first[d]:words.first[d + 1]],
-                                          hashes[block.first[o]:block.first[o + 1]], least)
+                runs = RollingHash(codes)
+                pairs = [(d, o, 1.0) for own in short for d, o, _ in zip(*own.shared(words, runs))]
+                for d, o in likely_pairs(*seeds.shared(words, runs), least, needed):
+                    pairs.append((d, o, tile_coverage(codes[words.first[d]:words.first[d + 1]],
+                                                      hashes[block.first[o]:block.first[o + 1]], least)))
+                for d, o, share in pairs:
                     if share >= coverage:
                         found[part.start + d].append({"item_id": items[o][0], "coverage": share})
             yield pa.record_batch([batch["row"], pa.array(found, batch.schema.field("items").type)], ["row", "items"])
@@ -126,8 +165,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, text: str = "tex
 
     ``items`` has ``item_id`` and ``coverage`` of every item with at least ``coverage`` of
     its words under tiles of ``least`` or more words; it is empty for clean, null and empty
-    texts. Items shorter than a tile cannot be found. The benchmark is sent to the tasks in
-    blocks of ``BLOCK_BYTES``; each block is one more pass over the texts.
+    texts. An item with fewer words is found where it occurs as a whole; one without words
+    never is. In scripts without blanks each sign is a word. Repeated items are reported as
+    often as they occur in the benchmark, repeated texts alike. The benchmark is sent to the
+    tasks in blocks of ``BLOCK_BYTES``; each block is one more pass over the texts.
     """
     kind = "array<struct<item_id:bigint,coverage:double>>"
     items = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).cast("binary").alias("text")

@@ -43,7 +43,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix with source weights 5, 2, 1 takes from each document."""
     docs = _table(spark, tables_dir, "documents")
     mixed = mixing.mix_sources(docs, F.regexp_count("text", F.lit(WORD)), weights=(5, 2, 1), limit=3)
-    return mixed.select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+    return mixed.select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size") + F.col("part")).alias("taken"))
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,12 +56,15 @@ def mix_sources(docs: DataFrame, size, id: str = "doc_id", source: str = "source
     - ``row``: a struct of the ``keep`` columns (by default the id);
     - ``size``, ``source``, ``source_size`` and ``target``: the measure, and what the source
       holds and should give;
-    - ``copies``: how often the mix takes the document, at most ``limit`` times rounded up.
+    - ``copies``: how often the mix takes the whole document, at most ``limit`` times;
+    - ``part``: how much it takes of the document once more, 0 unless the source's budget
+      ends there.
 
     A target above the source's size takes every document the whole number of times that
-    fits, and once more those below the hash threshold. The source's total misses its
-    target by at most half the size of one document (of one id, where ids repeat). Null
-    sources are a source; documents of size 0 are taken as their hash says.
+    fits, and once more those below the hash threshold. The document at the threshold gives
+    the rest, so the source's total is its target rounded down. Rows that share this
+    document's id share the rest by size, each share rounded down. Null sources are a source;
+    documents of size 0 are taken as their hash says.
     """
     hashed = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.col(id)), 64 - HASH_BITS)
     measured = docs.select(F.struct(*(keep or [id])).alias("row"), F.col(source).alias("source"),
@@ -74,7 +77,7 @@ def mix_sources(docs: DataFrame, size, id: str = "doc_id", source: str = "source
     state = checkpointed(targets.withColumn("full", full.cast("long")).select(
         "source", "source_size", "target", "full",
         F.greatest(F.col("target") - F.col("full") * F.col("source_size"), F.lit(0.0)).alias("budget"),
-        F.lit(0).cast("long").alias("low")))
+        F.lit(0).cast("long").alias("low"), F.lit(0).cast("long").alias("edge_size")))
     # One row per source: sent to every task, unless there are very many sources.
     spread = F.broadcast if state.count() <= BROADCAST_SOURCES else (lambda table: table)
     shift = HASH_BITS
@@ -97,15 +100,15 @@ def mix_sources(docs: DataFrame, size, id: str = "doc_id", source: str = "source
         found = edge.select(F.col("source").alias("of"), "edge")
         state = state.join(found, F.col("source").eqNullSafe(F.col("of")), "left")
         before = F.col("edge.upto") - F.col("edge.tokens")
-        bucket = F.shiftleft("edge.bucket", shift)
-        if k == len(STEPS) - 1:
-            # A single hash is left: take it if that comes nearer to the target.
-            bucket = bucket + F.when(2 * (F.col("budget") - before) > F.col("edge.tokens"), 1).otherwise(0)
         state = checkpointed(state.select(
             "source", "source_size", "target", "full",
             F.when(F.col("edge").isNull(), F.col("budget")).otherwise(F.col("budget") - before).alias("budget"),
-            F.when(F.col("edge").isNull(), F.col("low")).otherwise(bucket).alias("low")))
-    final = state.select(F.col("source").alias("of"), "source_size", "target", "full", "low")
+            F.when(F.col("edge").isNull(), F.col("low")).otherwise(F.shiftleft("edge.bucket", shift)).alias("low"),
+            F.coalesce("edge.tokens", F.lit(0)).alias("edge_size")))
+    # The last histogram holds single hashes: the one at the threshold gives what is left of the budget.
+    final = state.select(F.col("source").alias("of"), "source_size", "target", "full", "low", "budget", "edge_size")
+    rest = F.floor((F.col("budget") + 1e-6) * F.col("size") / F.col("edge_size"))
     return (measured.join(spread(final), F.col("source").eqNullSafe(F.col("of")))
             .select("row", "source", "size", "source_size", "target",
-                    (F.col("full") + (F.col("hash") < F.col("low")).cast("long")).alias("copies")))
+                    (F.col("full") + (F.col("hash") < F.col("low")).cast("long")).alias("copies"),
+                    F.when((F.col("hash") == F.col("low")) & (F.col("edge_size") > 0), rest).otherwise(0).alias("part")))

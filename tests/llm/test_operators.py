@@ -146,9 +146,9 @@ def test_source_mix(spark):
     assert all(math.isclose(targets[s], want[s], rel_tol=1e-9, abs_tol=1e-9) for s in held)
     taken = Counter()
     for r in found:
-        taken[r.source] += r.copies * r.size
-        assert 0 <= r.copies <= 3
-    assert all(abs(taken[s] - want[s]) <= 3.5 for s in held)
+        taken[r.source] += r.copies * r.size + r.part
+        assert 0 <= r.copies * r.size + r.part <= 3 * r.size
+    assert all(taken[s] == int(want[s] + 1e-6) for s in held)
     again = mixing.mix_sources(docs.repartition(5), F.col("n"), weights=(5, 2, 1), limit=3)
     assert {r.row.doc_id: r.copies for r in again.collect()} == {r.row.doc_id: r.copies for r in found}
 
@@ -226,11 +226,62 @@ def test_language_model_knows_rare_words_at_every_size(spark, monkeypatch):
 def test_benchmark_items(spark):
     item = sentence(11, 20)
     halves = " ".join(item.split()[10:]) + " and then " + " ".join(item.split()[:10])
-    rows = [(1, "before " + item.upper() + ", after"), (2, halves), (3, " ".join(item.split()[:12])), (4, None), (5, "")]
-    bench = spark.createDataFrame([(7, item), (8, None), (9, "too short"), (10, sentence(12, 9))], "item_id long, text string")
-    found = decontamination.find_benchmark_items(spark.createDataFrame(rows, "items long, text string"), bench)
-    got = {r.row.items: [(i.item_id, round(i.coverage, 3)) for i in r["items"]] for r in found.collect()}
-    assert got == {1: [(7, 1.0)], 2: [(7, 1.0)], 3: [], 4: [], 5: []}
+    question = "下面哪一个城市是法国的首都？"  # made up for the test, and the other short items too
+    rows = [(1, "before " + item.upper() + ", after"), (2, halves), (3, " ".join(item.split()[:12])), (4, None), (5, ""),
+            (6, "this is too, short!"), (7, "too long or short"), (8, f"新闻。{question}答案是巴黎"), (9, "下面哪一个国家最大"),
+            (9, "下面哪一个国家最大"), (10, "long words " * 30_000 + item)]
+    bench = spark.createDataFrame([(7, item), (8, None), (9, "too short"), (10, sentence(12, 9)), (11, question), (12, "?!")],
+                                  "item_id long, text string")
+    found = decontamination.find_benchmark_items(spark.createDataFrame(rows, "items long, text string"), bench).collect()
+    got = {r.row.items: [(i.item_id, round(i.coverage, 3)) for i in r["items"]] for r in found}
+    assert len(found) == len(rows)
+    assert got == {1: [(7, 1.0)], 2: [(7, 1.0)], 3: [], 4: [], 5: [], 6: [(9, 1.0)], 7: [], 8: [(11, 1.0)], 9: [], 10: [(7, 1.0)]}
+
+
+def plain_tiling(text: list[int], item: list[int], least: int) -> float:
+    """Tiles by trying all places, longest first, as the textbook has it."""
+    marked = [set(), set()]
+    while True:
+        best = []
+        for b in range(len(item)):
+            for a in range(len(text)):
+                size = 0
+                while (a + size < len(text) and b + size < len(item) and text[a + size] == item[b + size]
+                       and a + size not in marked[0] and b + size not in marked[1]):
+                    size += 1
+                best.append((-size, b, a))
+        longest = -min(best, default=(0,))[0]
+        if longest < least:
+            return len(marked[1]) / len(item)
+        for size, b, a in sorted(best):
+            if -size == longest and not marked[0] & {*range(a, a + longest)} and not marked[1] & {*range(b, b + longest)}:
+                marked[0].update(range(a, a + longest))
+                marked[1].update(range(b, b + longest))
+
+
+def test_tiles_equal_a_search_of_all_places(spark):
+    draw = random.Random(8)
+    texts = [[draw.randrange(3) for _ in range(draw.randrange(1, 30))] for _ in range(25)]
+    items = [[draw.randrange(3) for _ in range(draw.randrange(3, 14))] for _ in range(25)]
+    say = lambda words: " ".join("uvw"[word] for word in words)
+    docs = spark.createDataFrame([(k, say(text)) for k, text in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(k, say(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_benchmark_items(docs, bench, least=3, coverage=0.7).collect()
+    got = {(r.row.doc_id, i.item_id): i.coverage for r in found for i in r["items"]}
+    want = {(a, b): plain_tiling(text, item, 3) for a, text in enumerate(texts) for b, item in enumerate(items)}
+    assert got == pytest.approx({pair: share for pair, share in want.items() if share >= 0.7})
+    assert len(got) > 30
+
+
+def test_a_common_opening_makes_no_pair():
+    opening = "which of the following is "
+    items = [(k, (opening + sentence(200 + k, 12)).encode()) for k in range(1000)]
+    words = decontamination.Words([x for _, x in items])
+    seeds = decontamination._Seeds(words, decontamination.RollingHash(words.hashes()), words.counts > 0, 5)
+    texts = decontamination.Words([(sentence(5, 300) + " " + opening + sentence(6, 300)).encode(), items[3][1]])
+    shared = seeds.shared(texts, decontamination.RollingHash(texts.hashes()))
+    assert len(shared[0]) >= 2000
+    assert decontamination.likely_pairs(*shared, 5, words.counts * 0.8) == [(1, 3)]
 
 
 def test_token_counts_match_the_tokenizer():
