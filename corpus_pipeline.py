@@ -16,8 +16,14 @@ from claimsight.llm.jobs import WORD
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; those without a letter go."""
-    found = languages.identify_languages(docs, languages.learn_prototypes(docs))
+    """Documents in a language that the labelled ones teach; those without a letter go.
+
+    Without labelled documents nothing is known of any language, and all stay.
+    """
+    prototypes = languages.learn_prototypes(docs)
+    if not prototypes:
+        return docs
+    found = languages.identify_languages(docs, prototypes)
     return found.where(F.col("lang_pred") != languages.UNKNOWN).select("row.*")
 
 
@@ -57,11 +63,20 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as often as the mix takes them, numbered by ``copy``."""
+    """The documents as often as the mix takes them, numbered by ``copy``.
+
+    Where a source's budget ends inside a document, its last copy has only the first words.
+    """
     mixed = mixing.mix_sources(docs, F.regexp_count("text", F.lit(WORD)), weights=(5, 2, 1), limit=3,
                                keep=docs.columns)
-    return (mixed.where("copies > 0")
-            .select("row.*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")))
+    times = (F.col("copies") + (F.col("part") > 0).cast("long")).cast("int")
+    taken = mixed.where("copies > 0 or part > 0").select(
+        "row", "copies", "part", F.explode(F.sequence(F.lit(1), times)).alias("copy"))
+    start = F.array_join(F.slice(F.regexp_extract_all("row.text", F.lit(WORD), F.lit(0)), 1, F.col("part").cast("int")), " ")
+    text = F.when(F.col("copy") > F.col("copies"), start).otherwise(F.col("row.text"))
+    changed = {"text": text, "n_chars": F.when(F.col("copy") > F.col("copies"), F.length(start).cast("long"))
+               .otherwise(F.col("row.n_chars")) if "n_chars" in docs.columns else None}
+    return taken.select(*[changed.get(name, F.col(f"row.{name}")).alias(name) for name in docs.columns if name != "copy"], "copy")
 
 
 STAGES = [
