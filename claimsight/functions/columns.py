@@ -77,19 +77,6 @@ def keyed_uniform(key: Column | str, tag: str, seed: int = 42) -> Column:
     return (h + F.lit(0.5)) / F.lit(4294967296.0)
 
 
-def even_uniform(key: Column | str, tag: str, seed: int = 42) -> Column:
-    """U(0, 1) values spread evenly over consecutive keys.
-
-    Each key moves on by a step fixed by tag and seed, modulo 1. Shares and means over
-    n consecutive keys are off by about 1 / n, where independent draws are off by
-    1 / sqrt(n).
-    """
-    digest = hashlib.md5(f"{seed}:{tag}".encode()).digest()
-    step, start = (int.from_bytes(part, "big") / 2.0 ** 64 for part in (digest[:8], digest[8:]))
-    moved = _col(key) * F.lit(step) + F.lit(start)
-    return F.least(F.greatest(moved - F.floor(moved), F.lit(2.0 ** -53)), F.lit(1 - 2.0 ** -53))
-
-
 def standard_normal(key: Column | str, tag: str, seed: int = 42) -> Column:
     """N(0, 1) draw by Box-Muller over two keyed uniforms."""
     u1 = keyed_uniform(key, tag + ":n1", seed)
@@ -97,18 +84,9 @@ def standard_normal(key: Column | str, tag: str, seed: int = 42) -> Column:
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
 
 
-def paired_normal(key: Column | str, tag: str, seed: int = 42) -> Column:
-    """N(0, 1) draws of which each even key's is the negative of the next key's.
-
-    The mean over many keys is that of the distribution, whatever the seed.
-    """
-    sign = F.when(_col(key) % 2 == 0, 1.0).otherwise(-1.0)
-    return sign * standard_normal(F.floor(_col(key) / 2), tag, seed)
-
-
-def poisson(key: Column | str, tag: str, lam: float, seed: int = 42, draw=keyed_uniform) -> Column:
+def poisson(key: Column | str, tag: str, lam: float, seed: int = 42) -> Column:
     """Poisson(lam) draw by inverse CDF: the number of CDF steps below the uniform."""
-    u = draw(key, tag, seed)
+    u = keyed_uniform(key, tag, seed)
     k, cdf, term, steps = 0, math.exp(-lam), math.exp(-lam), []
     while cdf < 1.0 - 1e-15 and (k < lam or term > 1e-18):
         steps.append(F.when(u > F.lit(cdf), 1).otherwise(0))
@@ -121,17 +99,15 @@ def poisson(key: Column | str, tag: str, lam: float, seed: int = 42, draw=keyed_
     return total.cast("int")
 
 
-def uniform_int(key: Column | str, tag: str, lo: int, hi: int, seed: int = 42,
-                draw=keyed_uniform) -> Column:
+def uniform_int(key: Column | str, tag: str, lo: int, hi: int, seed: int = 42) -> Column:
     """Uniform integer in [lo, hi]."""
-    u = draw(key, tag, seed)
+    u = keyed_uniform(key, tag, seed)
     return (F.lit(lo) + F.floor(u * F.lit(hi - lo + 1))).cast("long")
 
 
-def uniform_choice(key: Column | str, tag: str, values: list[str], seed: int = 42,
-                   draw=keyed_uniform) -> Column:
+def uniform_choice(key: Column | str, tag: str, values: list[str], seed: int = 42) -> Column:
     """Uniform pick from a fixed list of values."""
-    idx = F.floor(draw(key, tag, seed) * F.lit(len(values))).cast("int") + 1
+    idx = F.floor(keyed_uniform(key, tag, seed) * F.lit(len(values))).cast("int") + 1
     return F.element_at(F.array(*[F.lit(v) for v in values]), idx)
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 
+from claimsight.operators.generate import generate_fraud_features
 from claimsight.plans import fraud_data as P
 from tests.conftest import assert_same_rows, duck
 
@@ -107,3 +109,12 @@ def test_generated_claims_table(spark, data_root):
         for c in values.values():
             assert abs(c / n - 1 / k) <= 3 * math.sqrt((1 / k) * (1 - 1 / k) / n)
     assert sorted(r["claim_id"] for r in rows) == list(range(1, n + 1))
+
+
+def test_generated_cases_know_nothing_of_their_neighbours(spark):
+    rows = generate_fraud_features(spark, 20_000, seed=7).orderBy("claim_id").toPandas()
+    for name in ("age", "months_as_customer", "policy_annual_premium", "num_previous_claims", "police_report_filed",
+                 "witnesses", "injury_claim", "vehicle_claim", "_noise"):
+        values = rows[name].to_numpy(dtype=float)
+        for apart in (1, 2, 3):
+            assert abs(np.corrcoef(values[apart:], values[:-apart])[0, 1]) < 4 / math.sqrt(len(values))
