@@ -33,10 +33,13 @@ LONG_WORDS, SOME_WORDS, STOP_SHARE, LINK_SHARE = 25, 10, 0.2, 0.5
 #: Two characters of scripts without blanks between words (Thai, Lao, Burmese, Khmer, kana, Han) count as a word.
 _UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff]{2}")
 
-#: Elements whose content is no text of the page.
-_HIDDEN = "script|style|noscript|template|title|svg|math|iframe|object|canvas|audio|video|textarea|select|button"
+#: Elements whose content is no text of the page. Without an end tag the first ones reach to the
+#: page's end, as in a browser; of the others only the tag itself is left out.
+_HIDDEN = "script|style|title|textarea|iframe|noscript"
+_PARTS = "svg|math|template|object|canvas|audio|video|select|button"
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{_HIDDEN})\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
+    rf"|<(?:svg|math)\b[^>]*/>|<(?P<part>{_PARTS})\b[^>]*>.*?</(?P=part)\s*>|</?(?:{_PARTS})\b[^>]*>"
     r"""|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*+)>|</?[a-z!?][^>]*(?:>|\Z)""",
     re.I | re.S)
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
@@ -47,18 +50,24 @@ _MAIN = frozenset(("article", "main"))
 _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements that hold the article whatever their names say of the parts within (``has-comments``).
 _WHOLE = _MAIN | {"html", "body"}
-#: Class, id and role names of parts that are not the article, and words that may stand beside them in a name.
+#: Words that name a part outside the article wherever they stand in a class, id or role (``post-comments``),
+#: unless the name speaks of what holds such a part or lacks it (``has-comments``, ``content-sidebar-wrap``).
+_TELLING_NAMES = re.compile(
+    r"ads?|advert\w*|sponsored|cookies?|breadcrumbs?|sidebar|comments?|replies|disqus|newsletter", re.I)
+_LAYOUT = frozenset("no not without with has free layout page content".split())
+#: Words that name such a part alone or beside each other and the words below (``site-footer``).
 _OUTSIDE_NAMES = re.compile(
-    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|overlay"
-    r"|nav\w*|menu|breadcrumbs?|sidebar|footer|header|masthead|comments?|replies|disqus|share|sharing|social"
-    r"|newsletter|subscribe|signup|login|related|recommended|search|pagination|complementary|contentinfo", re.I)
+    _TELLING_NAMES.pattern + r"|sponsor\w*|promo\w*|banner|consent|notices?|alert|popup|modal|overlay"
+    r"|nav\w*|menu|footer|header|masthead|share|sharing|social"
+    r"|subscribe|signup|login|related|recommended|search|pagination|complementary|contentinfo", re.I)
 _BESIDE = frozenset("site global list link links bar button buttons section area box widget".split())
 
 
 @lru_cache(1 << 12)
 def _outside_name(name: str) -> bool:
-    """Whether the whole name stands for such a part: ``site-footer`` does, ``no-sidebar`` does not."""
-    parts = [part for part in re.split("[_-]+", name.lower()) if part]
+    parts = [part for part in re.split("[_-]+", re.sub("([a-z])([A-Z])", r"\1-\2", name).lower()) if part]
+    if any(map(_TELLING_NAMES.fullmatch, parts)) and not _LAYOUT & {*parts}:
+        return True
     named = [bool(_OUTSIDE_NAMES.fullmatch(part)) for part in parts]
     return any(named) and all(known or part in _BESIDE for known, part in zip(named, parts))
 
@@ -100,6 +109,8 @@ def blocks(page: str) -> Iterator[tuple[str, str | None, float]]:
         if tag == "a":
             in_link = 0 if closing else 1
         place = None if closing else False if _outside(tag, match["rest"]) else True if tag in _MAIN else None
+        if tag == "header" and any(inside for _, inside in open_tags):
+            place = None  # an article's own header holds its headline
         if tag in _INLINE and place is None and not (closing and any(tag == name for name, _ in open_tags)):
             if tag == "br":
                 pieces.append(" ")
@@ -162,7 +173,8 @@ def extract_main_text(pages: DataFrame, page: str = "html", keep: list[str] | No
     """``row`` (a struct of the ``keep`` columns, by default all) and ``text``, the page's main text.
 
     Character references are decoded and white space inside a block becomes one blank. The
-    text of null and empty pages, and of pages without a main text, is empty.
+    text of null and empty pages, and of pages without a main text, is empty. An undecided
+    block between two equally near ones is text if either is. Equal pages have equal texts.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

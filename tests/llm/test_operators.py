@@ -179,6 +179,33 @@ def test_layout_names_do_not_hide_the_article(page):
     assert webpages.main_text(page.format(text)) == text.strip()
 
 
+@pytest.mark.parametrize("part", [
+    '<div class="post-comments"><p>{}</p></div>', '<div class="comment-body">{}</div>', '<div class="ad-slot">{}</div>',
+    '<div class="adContainer"><p>{}</p></div>', '<div id="main-sidebar"><p>{}</p></div>', '<p class="site-footer">{}</p>',
+    '<button>{}</button>', '<svg viewBox="0 0 1 1"><text>{}</text></svg>'])
+def test_parts_that_are_no_article(part):
+    text, other = "the claim was paid and it is closed " * 5, "and I have read it in the news too " * 5
+    page = f"<article><p>{text}</p>{part.format(other)}<p>{text}</p></article>"
+    assert webpages.main_text(page) == f"{text.strip()}\n\n{text.strip()}"
+
+
+def test_headlines_and_icons_keep_the_article():
+    page = ('<header><h1>Site</h1></header><article><header><nav>Home</nav><h1>Storm</h1></header>'
+            '<p>Roof <svg class="i"/>lost<button type="button"> today.</p><p>Rain</p></article>')
+    assert webpages.main_text(page) == "Storm\n\nRoof lost today.\n\nRain"
+
+
+def test_density_decides_where_tags_do_not_help():
+    long, links = "the claim was paid and it is closed " * 5, "".join(f'<a href="/{k}">the page of it {k}</a> ' for k in range(9))
+    page = (f"<div>{links}</div><div>Menu</div><div>More</div><div>Storm</div><div>{long}</div><div>Why</div>"
+            f"<div>{long}</div><div>Zurich Paris Rome Madrid Lisbon Vienna Prague Warsaw Athens Dublin Oslo</div>"
+            f"<div>Top</div><div>{links}</div><div>Imprint</div>")
+    # Short blocks follow the nearest decided one, and text if two are equally near.
+    assert webpages.main_text(page).split("\n\n") == [
+        "More", "Storm", long.strip(), "Why", long.strip(),
+        "Zurich Paris Rome Madrid Lisbon Vienna Prague Warsaw Athens Dublin Oslo"]
+
+
 # Claim notices made up for the test.
 @pytest.mark.parametrize("text", [
     "Wniosek o odszkodowanie został rozpatrzony przez zakład ubezpieczeń, dlatego klient otrzymał pełną kwotę. " * 3,
