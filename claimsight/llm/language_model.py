@@ -15,6 +15,7 @@ the word counts that are kept beside each segment.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -33,22 +34,27 @@ from claimsight.llm.words import Words, chunks, mix
 #: Training text for each segment of the filter, and text that is counted or scored as one group.
 SEGMENT_BYTES, GROUP_BYTES = 8 << 20, 8 << 20
 #: Ratio of one level's count to the one below; bits and probes for each (n-gram, level).
-STEP, BITS, PROBES = 1.5, 12, 5
+STEP, BITS, PROBES = 1.5, 20, 14
 #: Share of the word pair's own frequency in a word's probability.
-PAIR_SHARE = 0.3
+PAIR_SHARE = 0.5
+#: Share of missing n-grams that the filter takes for ones seen once.
+FALSE_SHARE = (1 - math.exp(-PROBES / BITS)) ** PROBES
 #: Low bits by which a segment of the filter tells its n-grams apart, a whole number of bytes.
 KEY_BITS = 40
 
 _END = np.uint64(0x5D1F0A7C3B2E4896)
 
 
+def pair_codes(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return mix(before * np.uint64(0xA0761D6478BD642F) + tokens)
+
+
 def _tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Codes of all words, an end after each text; codes of each with the token before it; first token by text."""
     words = Words([(text or b"").lower() for text in texts])
     tokens = np.full(len(words) + len(texts), _END)
     tokens[np.arange(len(words)) + words.document_of_words()] = words.hashes()
-    before = np.concatenate(([_END], tokens[:-1]))
-    return tokens, mix(before * np.uint64(0xA0761D6478BD642F) + tokens), words.first + np.arange(len(words.first))
+    return tokens, pair_codes(np.concatenate(([_END], tokens[:-1])), tokens), words.first + np.arange(len(words.first))
 
 
 def _packed(values: np.ndarray, bounds: np.ndarray, size: int = 0) -> pa.Array:
@@ -142,12 +148,14 @@ def count_ngrams(texts: DataFrame, segments: int) -> DataFrame:
                                  "pair_counts binary")
 
 
-def _probes(keys: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
-    """Positions of (n-gram, level) among the ``size`` bits of a segment."""
+def _probe_codes(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
     code = mix(keys + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
-    step = (code << np.uint64(32)) | np.uint64(1)
-    for k in range(PROBES):
-        yield (((code + np.uint64(k) * step) >> np.uint64(32)) * np.uint64(size)) >> np.uint64(32)
+    return code, (code << np.uint64(32)) | np.uint64(1)
+
+
+def _position(code: np.ndarray, spread: np.ndarray, probe: int, size: int) -> np.ndarray:
+    """Position of a probe for (n-gram, level) among the ``size`` bits of a segment."""
+    return (((code + np.uint64(probe) * spread) >> np.uint64(32)) * np.uint64(size)) >> np.uint64(32)
 
 
 def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,8 +175,9 @@ def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = np.floor(np.log(counts) / np.log(STEP) + 1e-9).astype(np.int64) + 1
         bits = np.zeros(-(-int(levels.sum()) * BITS // 8) * 8, bool)
         for level in range(1, int(levels.max()) + 1):
-            for position in _probes(keys[levels >= level], level, len(bits)):
-                bits[position] = True
+            code, spread = _probe_codes(keys[levels >= level], level)
+            for k in range(PROBES):
+                bits[_position(code, spread, k, len(bits))] = True
         words, counts = sums[0]
         yield pa.record_batch([pa.array([segment]), pa.array([np.packbits(bits, bitorder="little").tobytes()]),
                                pa.array([words.tobytes()], pa.binary()), pa.array([counts.tobytes()], pa.binary()),
@@ -180,10 +189,11 @@ def _levels(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
     """The highest level of each n-gram in a segment, 0 if it is missing."""
     level, alive, step = np.zeros(len(keys), np.uint8), np.arange(len(keys) if len(bits) else 0), 1
     while len(alive):
-        found = np.ones(len(alive), bool)
-        for position in _probes(keys[alive], step, 8 * len(bits)):
-            found &= ((bits[position >> np.uint64(3)] >> (position & np.uint64(7)).astype(np.uint8)) & 1) > 0
-        alive = alive[found]
+        code, spread = _probe_codes(keys[alive], step)
+        for k in range(PROBES):  # each probe asks only for those that all before it found
+            position = _position(code, spread, k, 8 * len(bits))
+            found = ((bits[position >> np.uint64(3)] >> (position & np.uint64(7)).astype(np.uint8)) & 1) > 0
+            alive, code, spread = alive[found], code[found], spread[found]
         level[alive] = step
         step += 1
     return level
@@ -214,11 +224,6 @@ def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   ["segment", "group", "counts", "word_levels", "pair_levels"])
 
 
-def _frequency(levels: np.ndarray) -> np.ndarray:
-    """The middle of each level, 0 for n-grams that are missing."""
-    return np.where(levels > 0, STEP ** (levels - 0.5), 0.0)
-
-
 def _answers(asked: DataFrame, *model: DataFrame) -> DataFrame:
     """Levels and word counts of the n-grams that groups ask for, from tables with the segments' contents."""
     rows = asked.select("segment", "group", "words", "pairs")
@@ -239,13 +244,18 @@ class LanguageModel:
 
     def frequency(self, ngrams: np.ndarray) -> np.ndarray:
         """Counts of a few n-grams as the filter knows them: the middle of their level, 0 if missing."""
+        levels = self.levels(ngrams)
+        return np.where(levels > 0, STEP ** (levels - 0.5), 0.0)
+
+    def levels(self, ngrams: np.ndarray) -> np.ndarray:
+        """The level of a few n-grams' counts, 0 if missing."""
         keys, at = np.unique(_located(ngrams, self.segments), return_inverse=True)
         packed = _packed(keys, _bounds(keys >> np.uint64(KEY_BITS), self.segments), KEY_BITS // 8)
         asked = self.filter.sparkSession.createDataFrame(
             [(k, 0, b"", row) for k, row in enumerate(packed.to_pylist())],
             "segment long, group long, words binary, pairs binary")
         found = _answers(asked, self.filter).select("segment", "pair_levels").toArrow().sort_by("segment")
-        return _frequency(_unpacked(found["pair_levels"], np.uint8))[at]
+        return _unpacked(found["pair_levels"], np.uint8)[at]
 
 
 def train(docs: DataFrame, text: str = "text") -> tuple[LanguageModel, DataFrame]:
@@ -259,18 +269,31 @@ def train(docs: DataFrame, text: str = "text") -> tuple[LanguageModel, DataFrame
     return LanguageModel(table.select("segment", "bits"), segments, *sizes), table.select("segment", "words", "counts")
 
 
-def _score(size: int, segments: int):
+def next_word_chance(word_levels: np.ndarray, pair_levels: np.ndarray, before: np.ndarray, size: int, words: int) -> np.ndarray:
+    """Probability of words after others, which occur ``before`` times in the training texts.
+
+    Levels count as their lower end, so the probabilities of all words after one add up to 1
+    at most if the filter errs nowhere. Some pairs only seem to have been seen. They are
+    expected to follow each word equally often, and pairs count less by that number, so the
+    sum is 1 at most on average; after a rare word with such a pair it can be higher.
+    """
+    least = lambda levels: np.where(levels > 0, STEP ** (levels - 1.0), 0.0)
+    pair = np.minimum(least(pair_levels) / (before + words * FALSE_SHARE + 1e-9), 1)
+    return (1 - PAIR_SHARE) * (least(word_levels) + 1) / size + PAIR_SHARE * pair
+
+
+def _score(size: int, words: int, segments: int):
     """Function that scores a group's texts by the answers to its n-grams."""
 
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("segment")
         counts = _unpacked(answers["counts"], np.int64)
-        seen, together = (_frequency(_unpacked(answers[name], np.uint8)) for name in ("word_levels", "pair_levels"))
+        seen, together = (_unpacked(answers[name], np.uint8) for name in ("word_levels", "pair_levels"))
         held = texts["text"].to_pylist()
         tokens, pairs, sizes = [], [], []
         for part in chunks(held):
-            words, both, first = _tokens(held[part])
-            tokens.append(words)
+            codes, both, first = _tokens(held[part])
+            tokens.append(codes)
             pairs.append(_located(both, segments))
             sizes.append(np.diff(first))
         # The answers are in the order of the distinct n-grams.
@@ -279,9 +302,8 @@ def _score(size: int, segments: int):
         n_tokens = np.concatenate(sizes)
         first = np.cumsum(n_tokens) - n_tokens
         end = word[-1]  # the last token is an end, too
-        before = seen[np.concatenate(([end], word[:-1]))]
-        chance = np.minimum(together[pair] / np.maximum(before, 1), 1)
-        score = np.log10((1 - PAIR_SHARE) * (seen[word] + 1) / size + PAIR_SHARE * chance)
+        before = counts[np.concatenate(([end], word[:-1]))]
+        score = np.log10(next_word_chance(seen[word], together[pair], before, size, words))
         base = np.log10((counts + 1.0) / size)[word]
         known = (counts > 0).astype(np.int64)[word]
         return pa.table([texts["row"], pa.array(n_tokens), *(pa.array(np.add.reduceat(x, first)) for x in (known, score, base))],
@@ -298,7 +320,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame, text:
     - ``n_tokens``: words and one end; ``n_known``: those that occur in the training texts;
     - ``score``: by the model; ``base_score``: by exact word counts with add-one smoothing.
 
-    Null and empty texts are an end alone.
+    Null and empty texts are an end alone. Equal texts have equal scores; when learning, a
+    repeated row counts as often as it occurs.
     """
     rows = docs.select(F.struct(*(keep or ["*"])).alias("row"),
                        F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
@@ -306,5 +329,5 @@ def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame, text:
     texts = _grouped(rows).repartition("group").sortWithinPartitions("group")
     answers = _answers(count_ngrams(texts, model.segments), model.filter, counts)
     return texts.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(
-        _score(model.tokens + model.words + 1, model.segments),
+        _score(model.tokens + model.words + 1, model.words, model.segments),
         f"row {rows.schema['row'].dataType.simpleString()}, n_tokens long, n_known long, score double, base_score double")

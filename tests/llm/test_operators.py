@@ -234,6 +234,27 @@ def test_language_model(spark, docs):
     assert (np.abs(np.log(model.frequency(code) / n)) <= np.log(language_model.STEP)).mean() > 0.98
 
 
+def test_next_words_add_up_to_one_at_most(spark):
+    """Over the whole vocabulary and an unseen word, after each word that occurs."""
+    texts = [" ".join(f"w{int(k ** 2)}" for k in np.random.default_rng(seed).exponential(6, 150)) for seed in range(12)]
+    model, _ = language_model.train(spark.createDataFrame([(text,) for text in texts], "text string"))
+    tokens = language_model._tokens([text.encode() for text in texts])[0]
+    known, counts = np.unique(tokens, return_counts=True)
+    word = model.levels(known)
+    pairs = language_model.pair_codes(np.repeat(known, len(known)), np.tile(known, len(known)))
+    seen = Counter(language_model.pair_codes(np.roll(tokens, 1), tokens).tolist())
+    true = np.array([int(math.log(seen[pair]) / math.log(language_model.STEP) + 1e-9) + 1 if pair in seen else 0 for pair in pairs.tolist()])
+    size = model.tokens + model.words + 1
+
+    def totals(levels):
+        chance = language_model.next_word_chance(np.tile(word, len(known)), levels, np.repeat(counts, len(known)), size, model.words)
+        return chance.reshape(len(known), -1).sum(axis=1) + 1 / size
+
+    assert len(known) > 200 and 0.7 < totals(true).mean() and totals(true).max() <= 1
+    found = totals(model.levels(pairs))  # with pairs that only seem to have been seen
+    assert found.mean() <= 1 and (found > 1).mean() < 0.05
+
+
 def test_language_model_knows_rare_words_at_every_size(spark, monkeypatch):
     for name in ("SEGMENT_BYTES", "GROUP_BYTES"):  # many segments and groups, as with large tables
         monkeypatch.setattr(language_model, name, 2_000)
