@@ -36,6 +36,17 @@ def _codes(text: str) -> np.ndarray:
     return _CODES[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
 
 
+#: Texts that are bundled as one matrix: it has a column for each kind of trigram in them.
+TEXTS_AT_ONCE = 256
+
+
+def text_slices(texts: list[str | None]) -> Iterator[slice]:
+    """Consecutive slices of the texts, small in bytes and in number."""
+    for part in chunks(texts):
+        for begin in range(part.start, part.stop, TEXTS_AT_ONCE):
+            yield slice(begin, min(begin + TEXTS_AT_ONCE, part.stop))
+
+
 def bundles(texts: list[str | None]) -> np.ndarray:
     """One vector for each text, all zero if it has no letter.
 
@@ -66,7 +77,7 @@ def learn_prototypes(docs: DataFrame, text: str = "text", lang: str = "lang") ->
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             texts, langs = batch["text"].to_pylist(), np.array(batch["lang"].to_pylist(), object)
-            for part in chunks(texts):
+            for part in text_slices(texts):
                 vectors = bundles(texts[part])
                 for name in set(langs[part]):
                     totals[name] = totals.get(name, 0) + vectors[langs[part] == name].sum(axis=0, dtype=np.float64)
@@ -99,7 +110,7 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], text:
         for batch in batches:
             texts = batch["text"].to_pylist()
             best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
-            for part in chunks(texts) if len(names) > 1 else ():
+            for part in text_slices(texts) if len(names) > 1 else ():
                 vectors = bundles(texts[part])
                 length = np.linalg.norm(vectors, axis=1)
                 cosine = (vectors @ matrix) / np.maximum(length, 1)[:, None]
