@@ -17,7 +17,7 @@ from claimsight.operators import quality as q
 from claimsight.session import state_dir
 from claimsight.sources.tables import CLAIM_EXTRACTS, stream
 from claimsight.streaming.sinks import (
-    read_latest_snapshot,
+    batch_ids,
     read_upsert_log,
     run_available_now,
     write_batch,
@@ -76,47 +76,55 @@ def claims_daily_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_upsert_log(spark, f"{base}/figures", DAILY_QUALITY_SCHEMA, ["extract_date"])
 
 
-def merge_current_state(previous: DataFrame, extract: DataFrame) -> DataFrame:
-    """Apply an extract to a current-state table.
+#: Claim ids for each bucket of the current-state table.
+BUCKET_CLAIMS = 1 << 20
 
-    Only claims present in the extract are re-aggregated, from their previous
-    row and their new versions; every other claim passes through an anti-join
-    on the extract's claim ids, which Spark broadcasts when that id list is
-    small, so the large previous table is not shuffled. Keeping the greatest
-    version per claim is associative and idempotent, so applying extracts one
-    by one in extract_date order, all at once, or one twice gives the same table.
-    """
-    ids = extract.select("claim_id").distinct()
-    unchanged = previous.join(ids, "claim_id", "left_anti")
-    touched = previous.join(ids, "claim_id", "left_semi").unionByName(extract)
-    return unchanged.unionByName(claim_ops.current_state(touched))
+_MANIFEST = "bucket long, path string"
 
 
-def claims_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current-state claims table, upserted extract by extract.
+def upsert_extract(extract: DataFrame, base: str, batch_id: int) -> None:
+    """Merge an extract into the bucketed current-state table below ``base``.
 
-    Each micro-batch merges its extracts into the previous snapshot and writes
-    a new snapshot folder; rows without a claim_id go to a quarantine folder.
-    A replayed batch rewrites the same snapshot from the same inputs.
+    A bucket holds a range of claim ids. Only buckets with claims of the extract are read and
+    written anew; a manifest names the folder of every bucket, and the other buckets keep
+    theirs. Writing the same batch again replaces its own folders from the same inputs.
     """
-    base = state_dir(spark, "claims_current_state", tables_dir)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where(F.col("claim_id").isNull()), f"{base}/quarantine", batch_id)
-        previous = _snapshot_before(spark, f"{base}/state", batch_id)
-        write_batch(merge_current_state(previous, batch.where(F.col("claim_id").isNotNull())),
-                    f"{base}/state", batch_id)
+    spark = extract.sparkSession
+    write_batch(extract.where(F.col("claim_id").isNull()), f"{base}/quarantine", batch_id)
+    bucket = F.floor(F.col("claim_id") / BUCKET_CLAIMS).alias("bucket")
+    arrived = extract.where(F.col("claim_id").isNotNull())
+    touched = {r.bucket for r in arrived.select(bucket).distinct().collect()}
+    held = _buckets(spark, base, batch_id)
+    known = [path for number, path in held.items() if number in touched]
+    if known:
+        arrived = arrived.unionByName(spark.read.schema(CLAIM_EXTRACTS).parquet(*known))
+    folder = f"{base}/state/batch_id={batch_id}"
+    (claim_ops.current_state(arrived).withColumn("bucket", bucket).hint("rebalance", "bucket")
+     .write.mode("overwrite").partitionBy("bucket").parquet(folder))
+    held |= {number: f"{folder}/bucket={number}" for number in touched}
+    write_batch(spark.createDataFrame(sorted(held.items()), _MANIFEST).coalesce(1), f"{base}/manifest", batch_id)
+
+
+def _buckets(spark: SparkSession, base: str, before: int | None = None) -> dict[int, str]:
+    """Folder of each bucket, as the newest manifest (``before`` a given batch) has it."""
+    ids = [i for i in batch_ids(spark, f"{base}/manifest") if before is None or i < before]
+    if not ids:
+        return {}
+    return dict(map(tuple, spark.read.schema(_MANIFEST).parquet(f"{base}/manifest/batch_id={ids[-1]}").collect()))
 
-    run_available_now(stream(spark, tables_dir, "claim_extracts"), f"{base}/_checkpoint", apply)
-    return read_latest_snapshot(spark, f"{base}/state", CLAIM_EXTRACTS)
 
+def claims_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current-state claims table, upserted extract file by extract file.
 
-def _snapshot_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    from claimsight.streaming.sinks import batch_ids
-    earlier = [i for i in batch_ids(spark, path) if i < batch_id]
-    if not earlier:
-        return spark.createDataFrame([], CLAIM_EXTRACTS)
-    return spark.read.schema(CLAIM_EXTRACTS).parquet(f"{path}/batch_id={earlier[-1]}")
+    Each file that has arrived is one micro-batch, so a stopped run resumes at the first
+    file that is not in the table. Of several extracts in one file the newest version of a
+    claim wins, as it does across files. Rows without a claim_id go to a quarantine folder.
+    """
+    base = state_dir(spark, "claims_current_state", tables_dir)
+    run_available_now(stream(spark, tables_dir, "claim_extracts", max_files_per_trigger=1), f"{base}/_checkpoint",
+                      lambda extract, batch_id: upsert_extract(extract, base, batch_id))
+    paths = _buckets(spark, base).values()
+    return (spark.read.schema(CLAIM_EXTRACTS).parquet(*paths) if paths else spark.createDataFrame([], CLAIM_EXTRACTS))
 
 
 CLAIMS_CURRENT_STATE_SQL = """

@@ -8,8 +8,8 @@ first unprocessed input; nothing is counted twice.
 Three sink shapes cover the jobs:
 
 - **append**: Spark's file sink, exactly-once through its own commit log.
-- **snapshot**: each micro-batch writes its full result (complete-mode
-  aggregates, merged tables) to ``batch_id=N``; readers take the newest batch.
+- **batches**: each micro-batch writes its rows to ``batch_id=N``; readers take all
+  batches, or those that a manifest names.
 - **upsert log**: update-mode aggregates write the keys a batch changed to
   ``batch_id=N``; readers keep, per key, the row from the newest batch. Every tenth
   batch holds all keys, so readers never go further back than that.
@@ -86,14 +86,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def read_latest_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The newest committed snapshot, or an empty frame before the first batch."""
-    ids = batch_ids(spark, path)
-    if not ids:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/batch_id={ids[-1]}")
-
-
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     """The rows of all committed batches."""
     paths = [f"{path}/batch_id={i}" for i in batch_ids(spark, path)]

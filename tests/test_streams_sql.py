@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimsight.streaming import claims_streams as S
 from tests.conftest import assert_same_rows, duck
@@ -23,18 +24,47 @@ def test_matches_sql_and_restarts(spark, data_root, job, sql, scale):
     assert_same_rows(job(spark, tables).collect(), want)
 
 
-def test_merge_is_order_free(spark, data_root):
+def test_upserts_are_order_free(spark, data_root, tmp_path):
     from claimsight.sources.tables import load
     raw = load(spark, f"{data_root}/odd", "claim_extracts")
-    days = [r[0] for r in raw.select("extract_date").distinct().orderBy("extract_date").collect()]
-    empty = spark.createDataFrame([], raw.schema)
-    forward = empty
-    for d in days[:5]:
-        forward = S.merge_current_state(forward, raw.where(raw.extract_date == d))
-    backward = empty
-    for d in reversed(days[:5]):
-        backward = S.merge_current_state(backward, raw.where(raw.extract_date == d))
-    assert_same_rows(forward.collect(), backward.collect())
+    days = [r[0] for r in raw.select("extract_date").distinct().orderBy("extract_date").collect()][:5]
+    tables = []
+    for name, order in (("forward", days), ("backward", days[::-1])):
+        for batch_id, day in enumerate(order):
+            S.upsert_extract(raw.where(raw.extract_date == day), str(tmp_path / name), batch_id)
+        tables.append(spark.read.schema(raw.schema).parquet(*S._buckets(spark, str(tmp_path / name)).values()).collect())
+    assert_same_rows(*tables)
+
+
+def test_a_stopped_merge_goes_on_and_rewrites_touched_buckets_only(spark, data_root, tmp_path, monkeypatch):
+    from claimsight.sources.tables import load
+    monkeypatch.setattr(S, "BUCKET_CLAIMS", 1000)
+    raw = load(spark, f"{data_root}/sf0.001", "claim_extracts").where("claim_id is not null").limit(40)
+    tables, folder = str(tmp_path), str(tmp_path / "claim_extracts.parquet")
+    for part, first in enumerate((1000, 2000, 3000, 1000)):  # each file has the claims of one bucket
+        raw.select((F.lit(first) + F.col("claim_id") % 1000).alias("claim_id"), *raw.columns[1:-2],
+                   F.lit(f"2024-01-0{part + 1}").cast("timestamp").alias("updated_at"), "source_file").coalesce(1).write.mode(
+            "append").parquet(folder)
+    applied, upsert = [], S.upsert_extract
+
+    def stops_once(extract, base, batch_id):
+        if batch_id == 2 and 2 not in applied:
+            applied.append(batch_id)
+            raise RuntimeError("stopped for the test")
+        applied.append(batch_id)
+        upsert(extract, base, batch_id)
+
+    monkeypatch.setattr(S, "upsert_extract", stops_once)
+    with pytest.raises(Exception, match="stopped for the test"):
+        S.claims_current_state(spark, tables)
+    base = S.state_dir(spark, "claims_current_state", tables)
+    before = S._buckets(spark, base)
+    result = S.claims_current_state(spark, tables)
+    after = S._buckets(spark, base)
+    assert applied == [0, 1, 2, 2, 3] and before.keys() == {1, 2} and after.keys() == {1, 2, 3}
+    assert after[2] == before[2] and after[1] != before[1]
+    assert result.count() == 3 * raw.select(F.col("claim_id") % 1000).distinct().count()
+    assert {r.updated_at.day for r in result.where("claim_id < 2000").collect()} == {4}
 
 
 def test_extracts_arriving_in_two_drops(spark, data_root, tmp_path):
