@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 BLANK = "▁"
 #: What an unknown character scores below the worst piece.
 UNKNOWN_PENALTY = 10.0
-#: Words whose counts a task remembers.
-REMEMBERED = 400_000
+#: Words whose counts a task remembers, and the longest of them in characters.
+REMEMBERED, LONGEST_REMEMBERED = 400_000, 40
 
 
 def read_vocabulary(path: str) -> dict[str, float]:
@@ -41,30 +41,32 @@ class TokenCounter:
         self.pieces.make_automaton()
         self.unknown = min(vocabulary.values(), default=0.0) - UNKNOWN_PENALTY
         self.single = {piece for piece in vocabulary if len(piece) == 1}
+        self.longest = max(map(len, vocabulary), default=1)
         #: No piece spans a line feed, so lines can be counted one by one.
         self.by_line = not any("\n" in piece and len(piece) > 1 for piece in vocabulary)
         self.known: dict[str, int] = {}
 
     def word(self, word: str) -> int:
-        """Number of pieces on the best path through a word."""
-        best, counts = [0.0], [0]
+        """Number of pieces on the best path through a word; only the places that a piece can reach back to are kept."""
+        places = self.longest + 1
+        best, counts = [0.0] * places, [0] * places
         matches = self.pieces.iter(word) if len(self.pieces) else iter(())
         following = next(matches, None)
         for end, character in enumerate(word):
             top = pieces = None
             while following and following[0] == end:  # longest piece first
                 length, score = following[1]
-                score += best[end + 1 - length]
+                start = (end + 1 - length) % places
+                score += best[start]
                 if top is None or score > top:
-                    top, pieces = score, counts[end + 1 - length] + 1
+                    top, pieces = score, counts[start] + 1
                 following = next(matches, None)
             if character not in self.single:
-                score = best[end] + self.unknown
+                score = best[end % places] + self.unknown
                 if top is None or score > top:
-                    top, pieces = score, counts[end] + len(character.encode("utf-8", "replace"))
-            best.append(top)
-            counts.append(pieces)
-        return counts[-1]
+                    top, pieces = score, counts[end % places] + len(character.encode("utf-8", "replace"))
+            best[(end + 1) % places], counts[(end + 1) % places] = top, pieces
+        return counts[len(word) % places]
 
     def text(self, text: str | None) -> int:
         if not text:
@@ -81,6 +83,8 @@ class TokenCounter:
         return total
 
     def _remembered(self, word: str) -> int:
+        if len(word) > LONGEST_REMEMBERED:
+            return self.word(word)
         if len(self.known) >= REMEMBERED:
             self.known.clear()
         if word not in self.known:

@@ -339,6 +339,7 @@ def test_token_counts_match_the_tokenizer():
     reference = Tokenizer(models.Unigram(pieces, 0, True))
     reference.pre_tokenizer = pre_tokenizers.Metaspace(replacement=tokens.BLANK, prepend_scheme="always", split=True)
     texts = [sentence(k, 50) for k in range(20)] + ["", " ", "  a  b ", "x\n\ny 日本語 \U0001f600\U0001f600 z", "\n", "aaaaaaa" * 50]
+    texts += ["internationalization界" * 3000, "ab" * 19 + "a", "ab" * 20 + "a"]  # words too long to remember
     counter = tokens.TokenCounter(vocabulary)
     assert [counter.text(t) for t in texts] == [len(reference.encode(t, add_special_tokens=False).ids) for t in texts]
 
