@@ -11,6 +11,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from claimsight.functions.columns import half_precision
 from claimsight.operators import trees as T
@@ -88,6 +89,16 @@ def test_tree_shap_frame(spark, forest):
         assert abs(sum(r["shap_value"] for r in rs) + rs[0]["base_value"] - rs[0]["probability"]) < 1e-9
 
 
+def test_one_partition_of_cases_is_shared_out(spark, monkeypatch):
+    # Made-up cases in one partition, as a file with a single row group gives them.
+    cases = spark.range(100, numPartitions=1).select("id", F.array(F.col("id").cast("double")).alias("x"))
+    tree = T.Tree(np.array([1, -1, -1]), np.array([2, -1, -1]), np.zeros(3, int), np.array([50.0, 0, 0]),
+                  np.array([0.5, 0.0, 1.0]), np.array([2.0, 1.0, 1.0]))
+    monkeypatch.setattr(T, "SHAP_CASES", 20)
+    shares = T.tree_shap(cases, [tree], "id", "x", ["x"]).groupBy(F.spark_partition_id()).count().collect()
+    assert [r["count"] for r in shares] == [20] * 5
+
+
 def test_reduced_forest_uses_half_the_trees(forest):
     _, _, trees, x = forest
     small = T.half_precision_thresholds(T.first_trees(trees, 0.5))
